@@ -126,11 +126,6 @@ def daily_completeness(readings: DataFrame) -> DataFrame:
 
 # Raw topic quality.
 
-def field_states(top: Column) -> Column:
-    """Array of the nine fields' states (see :func:`mj.field_state`) in reading order."""
-    return F.array(*[mj.field_state(top, f) for f in READING_FIELDS])
-
-
 def quarantine_reason(has_payload: Column, top: Column, states: Column) -> Column:
     """First reason a raw payload does not carry a clean reading, null when clean."""
     return (F.when(~has_payload, F.lit("no_payload"))
@@ -141,20 +136,21 @@ def quarantine_reason(has_payload: Column, top: Column, states: Column) -> Colum
 
 
 def with_quarantine_reason(raw: DataFrame) -> DataFrame:
-    """Add ``reason`` to raw messages; one JSON parse and one state array per row."""
-    parsed = mj.with_top_level(raw, name="__top")
-    staged = materialize(parsed, raw.columns, {"__has": mj.has_payload("value"), "__top": F.col("__top"),
-                                               "__states": field_states(F.col("__top"))})
-    return staged.select(*raw.columns, quarantine_reason(F.col("__has"), F.col("__top"), F.col("__states")).alias("reason"))
+    """Add ``reason`` to raw messages: one JSON parse and one classification per field and row."""
+    cols = list(raw.columns)
+    parsed = materialize(raw, cols, {"__has": mj.has_payload("value"), "__top": mj.parse_top_level("value")})
+    classified = mj.with_field_states(parsed, "__top", ["__has", "__top"])
+    reason = quarantine_reason(F.col("__has"), F.col("__top"), F.col("field_states"))
+    return classified.select(*cols, reason.alias("reason"))
 
 
 def field_quality(raw: DataFrame) -> DataFrame:
     """Per reading field: how many object payloads carry it numeric, null, invalid or missing."""
     parsed = mj.with_top_level(raw.select("value"), name="m").where(F.col("m").isNotNull())
-    per_field = parsed.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field"), mj.field_state(F.col("m"), f).alias("state")) for f in READING_FIELDS
-    ])).alias("s"))
-    counts = per_field.groupBy("s.field").agg(*[
+    states = mj.with_field_states(parsed.select("m"), "m", ["m"])
+    per_field = states.select(F.explode(F.arrays_zip(
+        F.array(*[F.lit(f) for f in READING_FIELDS]).alias("field"), F.col("field_states").alias("state"))).alias("s"))
+    counts = per_field.groupBy(F.col("s.field").alias("field")).agg(*[
         F.count(F.when(F.col("s.state") == st, 1)).alias(name)
         for st, name in (("numeric", "numeric"), ("null", "nulls"), ("invalid", "invalid"), ("missing", "missing"))
     ])

@@ -33,18 +33,18 @@ def reporting_gaps(readings: DataFrame, min_gap_s: int = 3600) -> DataFrame:
 def reporting_sessions(readings: DataFrame, gap_s: int = 600) -> DataFrame:
     """Sessions of readings whose spans [t, t + gap_s) overlap, per station.
 
-    Batch form: a reading opens a session when the previous reading of the
-    station is ``gap_s`` or more earlier; each reading then carries the latest
-    session start forward, and sessions are plain (partially aggregated) groups.
+    Batch form, over distinct (station, time) pairs with their counts: a time
+    opens a session when the station's previous time is ``gap_s`` or more
+    earlier; each time carries the latest opening forward, and sessions are
+    plain (partially aggregated) groups.
     """
-    df = readings.select("id", "datetime")
-    prev = previous_row(df, ["id"], ["datetime"], ["datetime"], "datetime")
+    times = readings.groupBy("id", "datetime").agg(F.count(F.lit(1)).alias("n"))
+    prev = previous_row(times, ["id"], ["datetime"], ["datetime"], "datetime")
     opens = F.col("prev_datetime").isNull() | (F.col("datetime") - F.col("prev_datetime") >= gap_s)
-    marked = prev.withColumn("__tie", F.lit(0))
-    carried = carry_forward(marked, ["id"], ["datetime", "__tie"], F.when(opens, F.col("datetime")),
+    carried = carry_forward(prev, ["id"], ["datetime"], F.when(opens, F.col("datetime")),
                             "session_start_s", "datetime")
     return (carried.groupBy("id", "session_start_s")
-            .agg(F.max("datetime").alias("last_s"), F.count(F.lit(1)).alias("readings"))
+            .agg(F.max("datetime").alias("last_s"), F.sum("n").alias("readings"))
             .select("id", event_time("session_start_s").alias("session_start"),
                     F.timestamp_seconds(F.col("last_s").cast("bigint") + gap_s).alias("session_end"), "readings"))
 

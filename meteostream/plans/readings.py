@@ -247,10 +247,13 @@ def station_reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STATION_REPORTING_SESSIONS_SQL = """
+WITH t AS (SELECT id, datetime, count(*) AS n FROM station_readings GROUP BY id, datetime),
+     f AS (SELECT *, CASE WHEN lag(datetime) OVER w IS NULL OR datetime - lag(datetime) OVER w >= 600
+                          THEN 1 ELSE 0 END AS opens
+           FROM t WINDOW w AS (PARTITION BY id ORDER BY datetime)),
+     s AS (SELECT *, sum(opens) OVER (PARTITION BY id ORDER BY datetime
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
 SELECT id, to_timestamp(min(datetime)) AS session_start, to_timestamp(max(datetime) + 600) AS session_end,
-       count(*) AS readings
-FROM (SELECT id, datetime, sum(CASE WHEN prev IS NULL OR datetime - prev >= 600 THEN 1 ELSE 0 END)
-        OVER (PARTITION BY id ORDER BY datetime ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
-      FROM (SELECT id, datetime, lag(datetime) OVER (PARTITION BY id ORDER BY datetime) AS prev FROM station_readings))
-GROUP BY id, sid
+       CAST(sum(n) AS BIGINT) AS readings
+FROM s GROUP BY id, sid
 """
