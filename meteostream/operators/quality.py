@@ -7,27 +7,29 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteostream.functions import json as mj
 from meteostream.functions.columns import materialize
 from meteostream.functions.time import event_time, utc_date, utc_hour_start, whole_seconds_between, ts_hour_start
 from meteostream.schema import READING_FIELDS
 
-# Range checks on one reading, in report order, with inclusive bounds.
-RANGE_CHECKS = (
-    ("no_station", F.col("id") == 0),
-    ("no_time", F.col("datetime") == 0),
-    ("temp_range", ~F.col("temp").between(180, 340)),
-    ("pressure_range", ~F.col("pressure").between(850, 1100)),
-    ("humidity_range", ~F.col("humidity").between(0, 100)),
-    ("position_range", ~F.col("lon").between(-180, 180) | ~F.col("lat").between(-90, 90)),
-    ("min_above_max", F.col("temp_min") > F.col("temp_max")),
-)
+def range_checks() -> list[tuple[str, Column]]:
+    """Range checks on one reading, in report order, with inclusive bounds."""
+    return [
+        ("no_station", F.col("id") == 0),
+        ("no_time", F.col("datetime") == 0),
+        ("temp_range", ~F.col("temp").between(180, 340)),
+        ("pressure_range", ~F.col("pressure").between(850, 1100)),
+        ("humidity_range", ~F.col("humidity").between(0, 100)),
+        ("position_range", ~F.col("lon").between(-180, 180) | ~F.col("lat").between(-90, 90)),
+        ("min_above_max", F.col("temp_min") > F.col("temp_max")),
+    ]
 
 
 def failed_range_checks(readings: DataFrame) -> DataFrame:
     """Readings failing at least one range check, with the failed check names in order."""
-    failed = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in RANGE_CHECKS]), lambda x: x.isNotNull())
+    failed = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in range_checks()]), lambda x: x.isNotNull())
     return (readings.select("reading_id", "id", failed.alias("failed"))
             .where(F.size("failed") > 0))
 
@@ -66,7 +68,7 @@ def position_mismatches(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return j.where(differs).select("id", "lon", "lat", "readings", "reg_lon", "reg_lat")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode composed form (NFC) of each string; nulls stay null."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
