@@ -54,6 +54,21 @@ def reading_range_validation(spark: SparkSession, folder: str, out: str | None =
     return spark.read.parquet(out)
 
 
+READING_RANGE_VALIDATION_SQL = """
+SELECT reading_id, id, failed FROM (
+  SELECT reading_id, id, list_filter([
+      CASE WHEN id = 0 THEN 'no_station' END,
+      CASE WHEN datetime = 0 THEN 'no_time' END,
+      CASE WHEN temp NOT BETWEEN 180 AND 340 THEN 'temp_range' END,
+      CASE WHEN pressure NOT BETWEEN 850 AND 1100 THEN 'pressure_range' END,
+      CASE WHEN humidity NOT BETWEEN 0 AND 100 THEN 'humidity_range' END,
+      CASE WHEN lon NOT BETWEEN -180 AND 180 OR lat NOT BETWEEN -90 AND 90 THEN 'position_range' END,
+      CASE WHEN temp_min > temp_max THEN 'min_above_max' END], lambda x: x IS NOT NULL) AS failed
+  FROM station_readings)
+WHERE len(failed) > 0
+"""
+
+
 def unknown_station_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Station ids in readings the register does not know."""
     return Q.unknown_station_readings(_readings(spark, folder), _stations(spark, folder))
@@ -123,11 +138,26 @@ def station_register_validation(spark: SparkSession, folder: str) -> DataFrame:
     return Q.colliding_station_names(_stations(spark, folder))
 
 
+STATION_REGISTER_VALIDATION_SQL = """
+SELECT norm_name, count(*) AS stations, list(station_id ORDER BY station_id) AS station_ids
+FROM (SELECT station_id, lower(trim(regexp_replace(nfc_normalize(name), '\\s+', ' ', 'g'))) AS norm_name FROM stations)
+GROUP BY norm_name HAVING count(*) >= 2
+"""
+
+
 def late_reading_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per station: readings, readings more than 10 s late and the largest delay."""
     return Q.late_readings_per_station(_readings(spark, folder))
 
 
+LATE_READING_REPORT_SQL = """
+SELECT id, count(*) AS readings, count(*) FILTER (WHERE delay > 10) AS late_readings, max(delay) AS max_delay_s
+FROM (SELECT id, CAST(floor((epoch_us(arrival_ts) - CAST(datetime AS BIGINT) * 1000000) / 1000000) AS BIGINT) AS delay
+      FROM station_readings WHERE datetime <> 0)
+GROUP BY id
+"""
+
+
 def station_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily Celsius summary per station from distinct readings, ignoring missing temperatures."""
     distinct = _readings(spark, folder).where(F.col("temp") != 0).select(*READING_FIELDS).distinct()

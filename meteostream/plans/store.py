@@ -32,6 +32,22 @@ def measure_store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return ST.reconcile(_recomputed(spark, folder), _stored(spark, folder))
 
 
+MEASURE_STORE_RECONCILIATION_SQL = """
+WITH n AS (SELECT to_timestamp(s) AS start_window, id AS idcity, lon, lat,
+                  max(temp) - 273 AS maxtemp, min(temp) - 273 AS mintemp,
+                  CAST(avg(humidity) AS FLOAT) AS avghumed, CAST(avg(pressure) AS FLOAT) AS avgpres
+           FROM (SELECT *, unnest([datetime - 1, datetime]) AS s FROM station_readings)
+           GROUP BY s, id, lon, lat),
+     o AS (SELECT * FROM measure_store
+           WHERE start_window BETWEEN (SELECT min(start_window) FROM n) AND (SELECT max(start_window) FROM n))
+SELECT start_window, idcity, lon, lat,
+       CASE WHEN o.maxtemp IS NULL THEN 'missing' WHEN n.maxtemp IS NULL THEN 'extra' ELSE 'differs' END AS status
+FROM n FULL OUTER JOIN o USING (start_window, idcity, lon, lat)
+WHERE o.maxtemp IS NULL OR n.maxtemp IS NULL OR n.maxtemp <> o.maxtemp OR n.mintemp <> o.mintemp
+   OR n.avghumed <> o.avghumed OR n.avgpres <> o.avgpres
+"""
+
+
 def _copy_store(spark: SparkSession, stored: DataFrame, out: str):
     table = measure_table(out, STORE_COLS)
     table.replace_partitions(stored.withColumn("day", ts_utc_date("start_window")))
