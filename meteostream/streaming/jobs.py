@@ -23,7 +23,7 @@ from meteostream.sinks.keyed_table import KeyedTable
 def bridge(raw_stream: DataFrame, out_path: str) -> DataStreamWriter:
     """JSON messages to keyed bare Avro messages, one out per message in, appended to a folder."""
     readings = mj.with_reading(raw_stream.select("key", "value"))
-    msgs = readings.select("key", avro.encode_reading().alias("value"))
+    msgs = avro.with_payload(readings, "value", keep=["key"])
     return msgs.writeStream.format("parquet").option("path", out_path).outputMode("append")
 
 
