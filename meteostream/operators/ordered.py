@@ -19,7 +19,7 @@ BUCKET = "__bucket"
 
 def add_bucket(df: DataFrame, seconds_col: str, bucket_seconds: int) -> DataFrame:
     s = F.col(seconds_col).cast("bigint")
-    return df.withColumn(BUCKET, (s - F.pmod(s, F.lit(bucket_seconds))) / bucket_seconds)
+    return df.withColumn(BUCKET, ((s - F.pmod(s, F.lit(bucket_seconds))) / bucket_seconds).cast("bigint"))
 
 
 def previous_row(df: DataFrame, key: Sequence[str], order: Sequence[str], cols: Sequence[str],

@@ -70,10 +70,18 @@ def _active():
 
 
 def measure_table(path: str, columns: Sequence[str] | None = None, key=("start_window", "idcity", "lon", "lat"),
-                  time_col: str = "start_window") -> KeyedTable:
-    """Keyed measure table partitioned by the UTC day of the window start."""
-    from meteostream.functions.time import ts_utc_date
-
+                  time_col: str = "start_window", granularity: str = "day") -> KeyedTable:
+    """Keyed measure table partitioned by the UTC day (``granularity="day"``) or the epoch
+    hour (``"hour"``) of the window start.
+
+    Streams use hours: a micro-batch mostly revises recent windows, and an upsert
+    rewrites only the partitions it touches.  Stores maintained a day at a time
+    use days."""
+    from meteostream.functions.time import epoch_micros, ts_utc_date
+
+    if granularity == "hour":
+        return KeyedTable(path, key, "hour", lambda: F.floor(epoch_micros(time_col) / 3_600_000_000).cast("bigint"),
+                          columns)
     return KeyedTable(path, key, "day", lambda: ts_utc_date(time_col), columns)
 
 
