@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from meteostream.functions import json as mj
 from meteostream.functions.columns import materialize
-from meteostream.functions.time import event_time, utc_date, utc_hour_start, whole_seconds_between, ts_hour_start
+from meteostream.functions.time import event_time, ts_hour_start, utc_date, whole_seconds_between
 from meteostream.schema import READING_FIELDS
 
 def range_checks() -> list[tuple[str, Column]]:

@@ -48,32 +48,24 @@ WHERE o.maxtemp IS NULL OR n.maxtemp IS NULL OR n.maxtemp <> o.maxtemp OR n.mint
 """
 
 
-def _copy_store(spark: SparkSession, stored: DataFrame, out: str):
+def _write_store(spark: SparkSession, store_rows: DataFrame, out: str) -> DataFrame:
+    """Write a complete store as a new day-partitioned table and read it back."""
     table = measure_table(out, STORE_COLS)
-    table.replace_partitions(stored.withColumn("day", ts_utc_date("start_window")))
-    return table
+    table.replace_partitions(store_rows.select(*STORE_COLS).withColumn("day", ts_utc_date("start_window")))
+    return table.read()
 
 
 def measure_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Merge freshly computed measures into a copy of the keyed store; each touched day is replaced atomically."""
+    """The store after merging freshly computed measures: new values for recomputed keys,
+    other stored rows unchanged.  The merged store is written as a new table in one job."""
     out = out or run_dir(spark, "measure-store")
-    table = _copy_store(spark, _stored(spark, folder), out)
-    table.upsert(_recomputed(spark, folder).withColumn("updated_at", F.current_timestamp()))
-    return table.read()
+    merged = ST.merge(_recomputed(spark, folder), _stored(spark, folder), F.current_timestamp())
+    return _write_store(spark, merged, out)
 
 
 def measure_store_backfill(spark: SparkSession, folder: str, day: str | dt.date = "2026-02-03",
                            out: str | None = None) -> DataFrame:
-    """Recompute one UTC day of measures and replace that day's partition of the store; other days untouched."""
+    """The store with one UTC day replaced by measures recomputed from readings; other days untouched."""
     out = out or run_dir(spark, "measure-store")
-    table = _copy_store(spark, _stored(spark, folder), out)
-    d = F.to_date(F.lit(str(day)))
-    fresh = (_recomputed(spark, folder).where(ts_utc_date("start_window") == d)
-             .withColumn("updated_at", F.current_timestamp()))
-    rows = fresh.select(*STORE_COLS).withColumn("day", ts_utc_date("start_window"))
-    empty_day = fresh.sparkSession.createDataFrame([], rows.schema)
-    day_rows = rows if not fresh.isEmpty() else empty_day
-    table.replace_partitions(day_rows)
-    if fresh.isEmpty():
-        return table.read().where(ts_utc_date("start_window") != d)
-    return table.read()
+    replaced = ST.replace_day(_recomputed(spark, folder), _stored(spark, folder), day, F.current_timestamp())
+    return _write_store(spark, replaced, out)

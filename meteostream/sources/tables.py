@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meteostream.schema import TABLE_SCHEMAS
@@ -26,8 +28,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    import os
-
     path = table_path(folder, name)
     local = path.replace("file://", "").replace("file:", "")
     if os.path.isdir(local):
