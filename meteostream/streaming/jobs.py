@@ -41,7 +41,7 @@ def avro_quarantine(avro_stream: DataFrame, out_path: str) -> DataStreamWriter:
 
 
 def aggregator(avro_stream: DataFrame, table: KeyedTable, window: str = "2 seconds",
-               slide: str = "1 second") -> DataStreamWriter:
+               slide: str = "1 second", output_partitions: int | None = None) -> DataStreamWriter:
     """Decode, aggregate per station over sliding windows and upsert Celsius measure rows.
 
     Update mode with no watermark: every batch emits the groups it changed with

@@ -52,5 +52,28 @@ def run_batches(writer: DataStreamWriter, checkpoint: str, batches: int = 1, tim
     return q
 
 
+def run_until_idle(writer: DataStreamWriter, checkpoint: str, trigger: str = "1 second",
+                   timeout_s: float = 3600.0) -> StreamingQuery:
+    """Run on a processing-time trigger until a trigger finds no new input, then stop.
+
+    For finite landings processed with the production trigger; a live job
+    keeps running instead (``start(..., available_now=False)``)."""
+    q = start(writer, checkpoint, trigger=trigger, available_now=False)
+    deadline = time.time() + timeout_s
+    try:
+        while time.time() < deadline:
+            if q.exception():
+                raise q.exception()
+            progress = q.recentProgress
+            worked = any(p.get("numInputRows", 0) > 0 for p in progress)
+            if worked and progress and progress[-1].get("numInputRows", 0) == 0 \
+                    and not q.status.get("isDataAvailable", False):
+                break
+            time.sleep(0.2)
+    finally:
+        q.stop()
+    return q
+
+
 def foreach_batch(df: DataFrame, fn) -> DataStreamWriter:
     return df.writeStream.foreachBatch(fn)

@@ -82,3 +82,17 @@ def test_stream_sessions_equal_batch_sessions(spark, data_dir):
 def test_latest_is_a_reading_of_each_station(spark, data_dir):
     latest = D.latest_reading_per_station(read_table(spark, data_dir, "station_readings"))
     assert latest.count() == read_table(spark, data_dir, "station_readings").select("id").distinct().count()
+
+
+def test_rebalanced_aggregator_output_has_the_same_values(spark, data_dir):
+    from meteostream.session import run_dir
+    from meteostream.sinks.keyed_table import measure_table
+    from meteostream.sources.tables import stream_table
+    from meteostream.streaming import jobs as J
+    from meteostream.streaming.runner import run_to_end
+
+    out = run_dir(spark, "rebalanced")
+    table = measure_table(out + "/measures", granularity="hour")
+    run_to_end(J.aggregator(stream_table(spark, data_dir, "avro_messages"), table, output_partitions=3),
+               out + "/checkpoint")
+    same(table.read(), streams.station_window_aggregator(spark, data_dir))
