@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,23 +34,35 @@ class KeyedTable:
         return df.withColumn(self.partition_name, self.partition_of())
 
     def _write(self, df: DataFrame, mode: str) -> None:
-        (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        """Write by partition; the rebalance hint lets adaptive execution size the write
+        tasks per partition value (splitting a large one, merging small ones), so each
+        partition gets a few files rather than one per upstream task."""
+        (df.hint("rebalance", self.partition_name)
+         .write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_name).parquet(self.path))
 
     def upsert(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge ``batch`` (one row per key) into the table."""
         spark = batch.sparkSession
         new = self._with_partition(batch if self.columns is None else batch.select(*self.columns))
-        if not has_data_files(spark, self.path):
-            self._write(new, "overwrite")
-            return
-        ensure_checkpoint_dir(spark)
-        old = spark.read.parquet(self.path)
-        touched = new.select(self.partition_name).distinct()
-        old_touched = old.join(touched, self.partition_name, "left_semi")
-        kept = old_touched.join(new.select(*self.key), self.key, "left_anti")
-        merged = kept.unionByName(new.select(*old.columns)).checkpoint(eager=True)
-        self._write(merged, "overwrite")
+        # The batch is read several times below; keep it so a streaming batch's
+        # stateful plan runs once (a lost block is recomputed from lineage).
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if new.isEmpty():
+                return
+            if not has_data_files(spark, self.path):
+                self._write(new, "overwrite")
+                return
+            ensure_checkpoint_dir(spark)
+            old = spark.read.parquet(self.path)
+            touched = new.select(self.partition_name).distinct()
+            old_touched = old.join(touched, self.partition_name, "left_semi")
+            kept = old_touched.join(new.select(*self.key), self.key, "left_anti")
+            merged = kept.unionByName(new.select(*old.columns)).checkpoint(eager=True)
+            self._write(merged, "overwrite")
+        finally:
+            new.unpersist()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace whole partitions by ``rows`` (which carry the partition column)."""

@@ -64,10 +64,9 @@ def run_until_idle(writer: DataStreamWriter, checkpoint: str, trigger: str = "1
         while time.time() < deadline:
             if q.exception():
                 raise q.exception()
-            progress = q.recentProgress
-            worked = any(p.get("numInputRows", 0) > 0 for p in progress)
-            if worked and progress and progress[-1].get("numInputRows", 0) == 0 \
-                    and not q.status.get("isDataAvailable", False):
+            worked = any(p.get("numInputRows", 0) > 0 for p in q.recentProgress)
+            status = q.status
+            if worked and not status.get("isDataAvailable", True) and not status.get("isTriggerActive", True):
                 break
             time.sleep(0.2)
     finally:
