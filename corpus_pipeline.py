@@ -5,7 +5,7 @@ before near-duplicate documents are sought, which leaves one document of each gr
 quote benchmark items are dropped before the rest is encoded.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meteostream.llm import bpe, decontamination, line_dedup, quality, simhash
 from meteostream.llm.storage import stored
@@ -17,7 +17,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return line_dedup.remove_repeated_lines(docs).select(*docs.columns)
+    shorter = line_dedup.remove_repeated_lines(docs).select(*docs.columns)
+    return shorter.withColumns({c: F.char_length("text").cast("long") for c in docs.columns if c == "n_chars"})
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
