@@ -8,9 +8,12 @@ every word that shares it.  Documents are then put together from their distinct
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +23,8 @@ from tokenizers import Tokenizer
 from meteostream.llm.documents import documents, whole_text
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
+TEXTS_AT_ONCE = 4000
 
 # How the vocabulary file splits text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
@@ -35,6 +39,7 @@ class TrieEncoder:
         model = json.loads(definition)
         self.special = {x["content"]: x["id"] for x in model["added_tokens"]}
         self.special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
+        self.bar_marked = all("<|" in x for x in self.special)
         vocab, end = model["model"]["vocab"], model["model"]["end_of_word_suffix"]
         self.inner = self._by_ending({t: i for t, i in vocab.items() if not t.endswith(end)})
         self.final = self._by_ending({t.removesuffix(end): i for t, i in vocab.items() if t.endswith(end)})
@@ -55,13 +60,13 @@ class TrieEncoder:
         self.pieces: dict[bytes, bytes] = {}
 
     @staticmethod
-    def _by_ending(tokens: dict[str, int]) -> tuple[dict[str, int], dict[str, list[int]]]:
-        """The tokens, and which lengths above two occur, longest first, by their last three characters."""
+    def _by_ending(tokens: dict[str, int]) -> tuple[dict[str, int], dict[str, tuple[int, ...]]]:
+        """The tokens, and the lengths to try, longest first, by the last three characters."""
         lengths: dict[str, set[int]] = {}
         for token in tokens:
             if len(token) > 2:
                 lengths.setdefault(token[-3:], set()).add(len(token))
-        return tokens, {ending: sorted(found, reverse=True) for ending, found in lengths.items()}
+        return tokens, {ending: (*sorted(found, reverse=True), 2, 1) for ending, found in lengths.items()}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens that stood at one edge of ``token`` while it was merged, with the rank that ended each."""
@@ -101,7 +106,7 @@ class TrieEncoder:
             del last[min(shared, n - 1):]
             for end in range(len(last) + 1, n + 1):
                 tokens, lengths = self.inner if end < n else self.final
-                for length in (*lengths.get(word[end - 3:end], ()), 2, 1) if end > 2 else (2, 1)[2 - end:]:
+                for length in lengths.get(word[end - 3:end], (2, 1)) if end > 2 else (2, 1)[2 - end:]:
                     start = end - length
                     if start < 0 or (token := tokens.get(word[start:end])) is None:
                         continue
@@ -130,31 +135,55 @@ class TrieEncoder:
             return [piece.lower().decode()]
         text = piece.decode("utf-8", "replace")
         if self.plain.fullmatch(text):
-            return [x.translate(self.byte_characters) for x in self.plain_words.findall(text.lower())]
+            words = self.plain_words.findall(text.lower())
+            return words if piece.isascii() else [x.translate(self.byte_characters) for x in words]
         return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))]
 
     def _learn(self, pieces: set[bytes]) -> None:
         words = {piece: self._split(piece) for piece in pieces}
         encoded = self.encode_words({w for found in words.values() for w in found})
         for piece, found in words.items():
-            self.pieces[piece] = np.array([i for w in found for i in encoded[w]], dtype=np.int32).tobytes()
+            self.pieces[piece] = array("i", [i for w in found for i in encoded[w]]).tobytes()
+
+    def _sections(self, text: str) -> Iterator[bytes | list[bytes]]:
+        """The ids of special tokens written out in the text, and the pieces between them."""
+        at = 0
+        for m in self.special_pattern.finditer(text) if "<|" in text or not self.bar_marked else ():
+            yield text[at:m.start()].encode().split()
+            yield array("i", [self.special[m[0]]]).tobytes()
+            at = m.end()
+        yield text[at:].encode().split()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text.  Special tokens written out in a text become their ids."""
-        sections = []
-        for text in texts:
-            found, at = [], 0
-            for m in self.special_pattern.finditer(text):
-                found += [text[at:m.start()].encode().split(), m[0]]
-                at = m.end()
-            sections.append([*found, text[at:].encode().split()])
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
-            self.follows.clear()
-        self._learn(set().union(*(x for found in sections for x in found[::2])) - self.pieces.keys())
-        special = {text: np.int32(i).tobytes() for text, i in self.special.items()}
-        return [np.frombuffer(b"".join(special[x] if isinstance(x, str) else b"".join(map(self.pieces.__getitem__, x))
-                                       for x in found), dtype=np.int32) for found in sections]
+        # Nothing here makes reference cycles, and looking for them among millions of words is slow.
+        gc.disable()
+        try:
+            if len(self.pieces) > CACHED_PIECES:
+                self.pieces.clear()
+                self.follows.clear()
+            new: set[bytes] = set()
+            for text in texts:
+                new.update(*(x for x in self._sections(text) if isinstance(x, list)))
+            new.difference_update(self.pieces)
+            self._learn(new)
+            return [np.frombuffer(b"".join(x if isinstance(x, bytes) else b"".join(map(self.pieces.__getitem__, x))
+                                           for x in self._sections(text)), dtype=np.int32) for text in texts]
+        finally:
+            gc.enable()
+
+
+class Decoder:
+    """Turns ids back into text, special tokens included."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
+
+    def decode(self, ids: np.ndarray) -> str:
+        if self.tokenizer.decoder is None:  # then the tokens are joined by spaces
+            return " ".join(map(self.names.__getitem__, ids.tolist()))
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> str:
@@ -166,41 +195,51 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def encode(text: Column, definition: str) -> Column:
-    """Token ids (array of int) of a text column; a null text gives no ids."""
-    encoder: list[TrieEncoder] = []
+def _encoded(definition: str, with_text: bool):
+    """A pandas UDF from texts to ids, or to a struct of the ids and the text they decode to."""
+    made: list = []
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        if not encoder:
-            encoder.append(TrieEncoder(definition))
-        return pd.Series(encoder[0].encode(texts.tolist()), dtype=object)
+    def encode(texts: pd.Series):
+        if not made:
+            made.extend((TrieEncoder(definition), Decoder(definition)))
+        ids = [x for start in range(0, len(texts), TEXTS_AT_ONCE)
+               for x in made[0].encode(texts.iloc[start:start + TEXTS_AT_ONCE].tolist())]
+        column = pd.Series(ids, dtype=object)
+        return pd.DataFrame({"token_ids": column, "decoded_text": [made[1].decode(x) for x in ids]}) if with_text else column
 
-    return ids.asNondeterministic()(F.coalesce(text, F.lit("")))
+    if with_text:
+        def encode_and_decode(texts: pd.Series) -> pd.DataFrame:
+            return encode(texts)
+        return F.pandas_udf(encode_and_decode, "token_ids array<int>, decoded_text string").asNondeterministic()
+
+    def encode_only(texts: pd.Series) -> pd.Series:
+        return encode(texts)
+    return F.pandas_udf(encode_only, "array<int>").asNondeterministic()
+
+
+def encode(text: Column, definition: str) -> Column:
+    """Token ids (array of int) of a text column; a null text gives no ids."""
+    return _encoded(definition, with_text=False)(F.coalesce(text, F.lit("")))
 
 
 def decode(ids: Column, definition: str) -> Column:
     """The text of an id column, special tokens included."""
-    decoder: list = []
+    made: list[Decoder] = []
 
     @F.pandas_udf("string")
     def text(ids: pd.Series) -> pd.Series:
-        if not decoder:
-            tokenizer = Tokenizer.from_str(definition)
-            if tokenizer.decoder is None:  # then the tokens are joined by spaces
-                names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
-                decoder.append(lambda x: " ".join(map(names.__getitem__, x.tolist())))
-            else:
-                decoder.append(lambda x: tokenizer.decode(x.tolist(), skip_special_tokens=False))
-        return pd.Series([decoder[0](x) for x in ids], dtype=object)
+        if not made:
+            made.append(Decoder(definition))
+        return pd.Series([made[0].decode(x) for x in ids], dtype=object)
 
     return text(ids)
 
 
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     """``docs`` with ``token_ids`` and their ``decoded_text``; columns of those names are replaced."""
-    with_ids = docs.withColumn("token_ids", encode(whole_text(docs), definition))
-    return with_ids.withColumn("decoded_text", decode(F.col("token_ids"), definition))
+    kept = [docs[c] for c in docs.columns if c not in ("token_ids", "decoded_text")]
+    return (docs.select(*kept, _encoded(definition, with_text=True)(whole_text(docs)).alias("_encoded"))
+            .select(*(c for c in docs.columns if c not in ("token_ids", "decoded_text")), "_encoded.*"))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
