@@ -17,14 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from tokenizers import Tokenizer
 
-from meteostream.llm.documents import documents, whole_text
+from meteostream.llm.documents import documents
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_PIECES = 400_000
-TEXTS_AT_ONCE = 4000
+CACHED_PIECES = 300_000
+ROWS_AT_ONCE = 1000
 
 # How the vocabulary file splits text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
@@ -195,33 +196,6 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def _encoded(definition: str, with_text: bool):
-    """A pandas UDF from texts to ids, or to a struct of the ids and the text they decode to."""
-    made: list = []
-
-    def encode(texts: pd.Series):
-        if not made:
-            made.extend((TrieEncoder(definition), Decoder(definition)))
-        ids = [x for start in range(0, len(texts), TEXTS_AT_ONCE)
-               for x in made[0].encode(texts.iloc[start:start + TEXTS_AT_ONCE].tolist())]
-        column = pd.Series(ids, dtype=object)
-        return pd.DataFrame({"token_ids": column, "decoded_text": [made[1].decode(x) for x in ids]}) if with_text else column
-
-    if with_text:
-        def encode_and_decode(texts: pd.Series) -> pd.DataFrame:
-            return encode(texts)
-        return F.pandas_udf(encode_and_decode, "token_ids array<int>, decoded_text string").asNondeterministic()
-
-    def encode_only(texts: pd.Series) -> pd.Series:
-        return encode(texts)
-    return F.pandas_udf(encode_only, "array<int>").asNondeterministic()
-
-
-def encode(text: Column, definition: str) -> Column:
-    """Token ids (array of int) of a text column; a null text gives no ids."""
-    return _encoded(definition, with_text=False)(F.coalesce(text, F.lit("")))
-
-
 def decode(ids: Column, definition: str) -> Column:
     """The text of an id column, special tokens included."""
     made: list[Decoder] = []
@@ -236,10 +210,26 @@ def decode(ids: Column, definition: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
-    """``docs`` with ``token_ids`` and their ``decoded_text``; columns of those names are replaced."""
-    kept = [docs[c] for c in docs.columns if c not in ("token_ids", "decoded_text")]
-    return (docs.select(*kept, _encoded(definition, with_text=True)(whole_text(docs)).alias("_encoded"))
-            .select(*(c for c in docs.columns if c not in ("token_ids", "decoded_text")), "_encoded.*"))
+    """``docs`` with ``token_ids`` and the ``decoded_text`` they stand for.
+
+    Columns that have those names are replaced.  A null text has no ids and decodes to an empty
+    text.  Rows go through in small groups, so long texts do not add up.
+    """
+    kept = docs.drop("token_ids", "decoded_text")
+    schema = T.StructType([*kept.schema, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded_text", T.StringType())])
+
+    def transcode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = TrieEncoder(definition), Decoder(definition)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                ids = encoder.encode([x or "" for x in rows.column("text").to_pylist()])
+                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.ListArray.from_arrays(offsets, np.concatenate(ids)), pa.array(map(decoder.decode, ids), pa.string())],
+                    names=schema.names)
+
+    return kept.mapInArrow(transcode, schema)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
