@@ -162,7 +162,7 @@ def field_quality(raw: DataFrame) -> DataFrame:
 def extra_top_level_names(raw: DataFrame) -> DataFrame:
     """Top-level names other than the nine reading fields, with the number of payloads carrying them."""
     parsed = mj.with_top_level(raw.select("value"), name="m")
-    names = parsed.select(F.explode(F.map_keys("m")).alias("name"))
+    names = parsed.select(F.explode(F.array_distinct(F.map_keys("m"))).alias("name"))
     known = F.array(*[F.lit(f) for f in READING_FIELDS])
     return (names.where(~F.array_contains(known, F.col("name")))
             .groupBy("name").agg(F.count(F.lit(1)).alias("messages")))

@@ -12,7 +12,6 @@ from meteostream.operators import store as ST
 from meteostream.operators import windows as W
 from meteostream.schema import MEASURE_STORE
 from meteostream.session import run_dir
-from meteostream.sinks.keyed_table import measure_table
 from meteostream.sources.tables import read_table
 
 STORE_COLS = [f.name for f in MEASURE_STORE.fields]
@@ -50,9 +49,9 @@ WHERE o.maxtemp IS NULL OR n.maxtemp IS NULL OR n.maxtemp <> o.maxtemp OR n.mint
 
 def _write_store(spark: SparkSession, store_rows: DataFrame, out: str) -> DataFrame:
     """Write a complete store as a new day-partitioned table and read it back."""
-    table = measure_table(out, STORE_COLS)
-    table.replace_partitions(store_rows.select(*STORE_COLS).withColumn("day", ts_utc_date("start_window")))
-    return table.read()
+    (store_rows.select(*STORE_COLS, ts_utc_date("start_window").alias("day"))
+     .write.partitionBy("day").parquet(out + "/store"))
+    return spark.read.parquet(out + "/store").select(*STORE_COLS)
 
 
 def measure_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -11,19 +11,17 @@ def _fs_and_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p))
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds table data: a data file or partition folder, not only
-    hidden or underscore-prefixed entries (markers, staging folders)."""
+def make_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return False
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
+    fs.mkdirs(p)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none when it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    return [x.getPath().getName() for x in fs.listStatus(p)] if fs.exists(p) else []

@@ -1,103 +1,58 @@
 """A keyed Parquet table with upserts: one row per key, later writes replace earlier ones.
 
-The table is partitioned by a coarse column derived from the key (for
-measures, the UTC day of the window start).  An upsert reads only the
-partitions the batch touches (the semi join lets dynamic partition pruning
-skip the rest), replaces rows whose key the batch carries, cuts the lineage
-with a reliable checkpoint and overwrites exactly those partitions.  Other
-partitions are never rewritten, so each merge is a per-partition replace and
-replaying a batch leaves the table unchanged.
+Each batch is written as a generation of its own, and reading takes the newest row of each key.
+A write therefore reads nothing of the table and never touches rows that are already there, so a
+crash can only lose the batch that is written again after it.  ``compacted`` writes the newest rows
+to a new table when generations have piled up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteostream.session import ensure_checkpoint_dir
-from meteostream.sinks.fs import has_data_files
+from meteostream.sinks.fs import names_in
+
+BASE = -1
 
 
 class KeyedTable:
-    def __init__(self, path: str, key: Sequence[str], partition_name: str,
-                 partition_of: Callable[[], Column], columns: Sequence[str] | None = None):
+    def __init__(self, path: str, key: Sequence[str], columns: Sequence[str] | None = None):
         self.path = path
         self.key = list(key)
-        self.partition_name = partition_name
-        self.partition_of = partition_of
         self.columns = list(columns) if columns else None
 
-    def _with_partition(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self.partition_name, self.partition_of())
-
-    def _write(self, df: DataFrame, mode: str) -> None:
-        """Write by partition; the rebalance hint lets adaptive execution size the write
-        tasks per partition value (splitting a large one, merging small ones), so each
-        partition gets a few files rather than one per upstream task."""
-        (df.hint("rebalance", self.partition_name)
-         .write.mode(mode).option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_name).parquet(self.path))
+    def _write(self, rows: DataFrame, generation: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/generation={generation}")
 
     def upsert(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Merge ``batch`` (one row per key) into the table."""
-        spark = batch.sparkSession
-        new = self._with_partition(batch if self.columns is None else batch.select(*self.columns))
-        # The batch is read several times below; keep it so a streaming batch's
-        # stateful plan runs once (a lost block is recomputed from lineage).
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if new.isEmpty():
-                return
-            if not has_data_files(spark, self.path):
-                self._write(new, "overwrite")
-                return
-            ensure_checkpoint_dir(spark)
-            old = spark.read.parquet(self.path)
-            touched = new.select(self.partition_name).distinct()
-            old_touched = old.join(touched, self.partition_name, "left_semi")
-            kept = old_touched.join(new.select(*self.key), self.key, "left_anti")
-            merged = kept.unionByName(new.select(*old.columns)).checkpoint(eager=True)
-            self._write(merged, "overwrite")
-        finally:
-            new.unpersist()
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace whole partitions by ``rows`` (which carry the partition column)."""
-        spark = rows.sparkSession
-        ensure_checkpoint_dir(spark)
-        self._write(rows.checkpoint(eager=True) if has_data_files(spark, self.path) else rows, "overwrite")
+        """Add ``batch`` (one row per key).  A batch id names its generation, so a replayed batch
+        replaces itself; without one the batch becomes the newest."""
+        if batch_id is None:
+            found = [int(n.partition("=")[2]) for n in names_in(batch.sparkSession, self.path) if n.startswith("generation=")]
+            batch_id = max(found, default=BASE) + 1
+        self._write(batch if self.columns is None else batch.select(*self.columns), batch_id)
 
     def read(self) -> DataFrame:
-        spark = _active()
-        df = spark.read.parquet(self.path)
-        return df.select(*(self.columns or [c for c in df.columns if c != self.partition_name]))
-
-
-def _active():
-    from pyspark.sql import SparkSession
-
-    return SparkSession.getActiveSession()
-
+        rows = SparkSession.getActiveSession().read.parquet(self.path)
+        columns = self.columns or [c for c in rows.columns if c != "generation"]
+        newest = F.max_by(F.struct(*(c for c in columns if c not in self.key)), "generation")
+        return rows.groupBy(*self.key).agg(newest.alias("newest")).select(
+            *(c if c in self.key else F.col("newest")[c].alias(c) for c in columns))
 
-def measure_table(path: str, columns: Sequence[str] | None = None, key=("start_window", "idcity", "lon", "lat"),
-                  time_col: str = "start_window", granularity: str = "day") -> KeyedTable:
-    """Keyed measure table partitioned by the UTC day (``granularity="day"``) or the epoch
-    hour (``"hour"``) of the window start.
+    def compacted(self, path: str) -> KeyedTable:
+        """A new table at ``path`` that holds only the newest rows; later batches go there."""
+        table = KeyedTable(path, self.key, self.columns)
+        table._write(self.read(), BASE)
+        return table
 
-    Streams use hours: a micro-batch mostly revises recent windows, and an upsert
-    rewrites only the partitions it touches.  Stores maintained a day at a time
-    use days."""
-    from meteostream.functions.time import epoch_micros, ts_utc_date
 
-    if granularity == "hour":
-        return KeyedTable(path, key, "hour", lambda: F.floor(epoch_micros(time_col) / 3_600_000_000).cast("bigint"),
-                          columns)
-    return KeyedTable(path, key, "day", lambda: ts_utc_date(time_col), columns)
+def measure_table(path: str, columns: Sequence[str] | None = None, key=("start_window", "idcity", "lon", "lat")) -> KeyedTable:
+    """Table of window results, keyed by window start, station and position."""
+    return KeyedTable(path, key, columns)
 
 
-def station_keyed_table(path: str, columns: Sequence[str] | None = None, buckets: int = 64) -> KeyedTable:
-    """Table keyed by station id, partitioned into ``buckets`` id buckets."""
-    return KeyedTable(path, ["id"], "id_bucket", lambda: F.pmod(F.col("id"), F.lit(buckets)), columns)
+def station_keyed_table(path: str, columns: Sequence[str] | None = None) -> KeyedTable:
+    return KeyedTable(path, ["id"], columns)

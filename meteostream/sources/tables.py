@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from meteostream.schema import TABLE_SCHEMAS
+from meteostream.sinks.fs import is_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,8 +28,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = table_path(folder, name)
-    local = path.replace("file://", "").replace("file:", "")
-    if os.path.isdir(local):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 

@@ -46,11 +46,16 @@ def aggregator(avro_stream: DataFrame, table: KeyedTable, window: str = "2 secon
 
     Update mode with no watermark: every batch emits the groups it changed with
     their full values, and the keyed sink replaces them, so late readings of
-    any age revise their windows and a replayed batch adds nothing.
+    any age revise their windows and a replayed batch adds nothing.  With
+    ``output_partitions`` the rows are spread evenly over that many before they are written.
     """
     valid = decoded_readings(avro_stream).where("valid").select(*READING_FIELDS)
     measures = W.window_measures(valid, window, slide)
-    return measures.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch.repartition(output_partitions) if output_partitions else batch, batch_id)
+
+    return measures.writeStream.outputMode("update").foreachBatch(write)
 
 
 def stats_complete(readings_stream: DataFrame, out_path: str) -> DataStreamWriter:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -40,39 +39,28 @@ def run_batches(writer: DataStreamWriter, checkpoint: str, batches: int = 1, tim
     q = start(writer, checkpoint, trigger=trigger, available_now=False)
     deadline = time.time() + timeout_s
     try:
-        while time.time() < deadline:
+        while True:
             if q.exception():
                 raise q.exception()
             done = [p for p in q.recentProgress if p.get("numInputRows", 0) > 0]
             if len(done) >= batches or not q.isActive:
                 break
+            if time.time() > deadline:
+                raise TimeoutError(f"{len(done)} of {batches} batches after {timeout_s:g} s")
             time.sleep(0.2)
     finally:
         q.stop()
     return q
 
 
-def run_until_idle(writer: DataStreamWriter, checkpoint: str, trigger: str = "1 second",
-                   timeout_s: float = 3600.0) -> StreamingQuery:
-    """Run on a processing-time trigger until a trigger finds no new input, then stop.
+def run_until_idle(writer: DataStreamWriter, checkpoint: str, trigger: str = "1 second") -> StreamingQuery:
+    """Run on a processing-time trigger until all input that is there has been processed, then stop.
 
     For finite landings processed with the production trigger; a live job
     keeps running instead (``start(..., available_now=False)``)."""
     q = start(writer, checkpoint, trigger=trigger, available_now=False)
-    deadline = time.time() + timeout_s
     try:
-        while time.time() < deadline:
-            if q.exception():
-                raise q.exception()
-            worked = any(p.get("numInputRows", 0) > 0 for p in q.recentProgress)
-            status = q.status
-            if worked and not status.get("isDataAvailable", True) and not status.get("isTriggerActive", True):
-                break
-            time.sleep(0.2)
+        q.processAllAvailable()
     finally:
         q.stop()
     return q
-
-
-def foreach_batch(df: DataFrame, fn) -> DataStreamWriter:
-    return df.writeStream.foreachBatch(fn)

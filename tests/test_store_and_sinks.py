@@ -10,7 +10,7 @@ from meteostream.plans import store
 from meteostream.schema import MEASURE_KEY
 from meteostream.session import run_dir
 from meteostream.sinks.keyed_table import measure_table
-from meteostream.sources.tables import read_table
+from meteostream.sources.tables import read_table, stream_table
 
 
 def _measures(spark, folder):
@@ -65,3 +65,29 @@ def test_backfill_replaces_only_the_chosen_day(spark, data_dir):
 def test_reconciliation_statuses(spark, data_dir):
     rec = store.measure_store_reconciliation(spark, data_dir)
     assert set(r.status for r in rec.select("status").distinct().collect()) <= {"missing", "extra", "differs"}
+
+
+def test_replayed_and_half_written_batches_leave_the_table_unchanged(spark):
+    # Rows made up for the test.
+    table = measure_table(run_dir(spark, "replay-test"), ["k", "v"], key=["k"])
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    second = spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string")
+    table.upsert(first, 0)
+    table.upsert(second.limit(1), 1)  # stands for a write that was cut off
+    table.upsert(second, 1)
+    table.upsert(second, 1)
+    want = [(1, "a"), (2, "c"), (3, "d")]
+    assert sorted(map(tuple, table.read().collect())) == want
+    assert sorted(map(tuple, table.compacted(run_dir(spark, "replay-test")).read().collect())) == want
+
+
+def test_folder_table_behind_another_scheme_streams_all_its_rows(spark, data_dir):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    landing = run_dir(spark, "folder-table")
+    rows = read_table(spark, data_dir, "station_readings")
+    rows.repartition(3).write.parquet(landing + "/station_readings.parquet")
+    conf.set("fs.viewfs.mounttable.shop.link./in", "file://" + landing.removeprefix("file://"))
+    stream = stream_table(spark, "viewfs://shop/in", "station_readings")
+    query = stream.writeStream.format("memory").queryName("folder_table").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("folder_table").count() == rows.count()

@@ -54,7 +54,7 @@ def _landing(spark, label, batches):
 
 
 def _stats_table(path):
-    return measure_table(path, STATS, key=("window_start", "id", "lon", "lat"), time_col="window_start")
+    return measure_table(path, STATS, key=("window_start", "id", "lon", "lat"))
 
 
 def test_update_without_watermark_revises_late_windows(spark):
