@@ -11,14 +11,11 @@ from meteostream.schema import MEASURE_KEY
 VALUE_COLS = ("maxtemp", "mintemp", "avghumed", "avgpres")
 
 
-def reconcile(recomputed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Keys missing from, extra in, or different in the store, within the recomputed time range."""
-    bounds = recomputed.agg(F.min("start_window").alias("lo"), F.max("start_window").alias("hi"))
-    lo_hi = bounds.first()
-    lo, hi = lo_hi["lo"], lo_hi["hi"]
-    if lo is None:
-        return recomputed.sparkSession.createDataFrame([], "start_window timestamp, idcity int, lon int, lat int, status string")
-    s = stored.where(F.col("start_window").between(F.lit(lo), F.lit(hi)))
+def reconcile(recomputed: DataFrame, stored: DataFrame, first_second: int, last_second: int) -> DataFrame:
+    """Keys missing from, extra in, or different in the store, for windows that start between two
+    epoch seconds, both included."""
+    lo, hi = (F.timestamp_seconds(F.lit(x)) for x in (first_second, last_second))
+    s = stored.where(F.col("start_window").between(lo, hi))
     n = recomputed.select(*MEASURE_KEY, *[F.col(c).alias(f"n_{c}") for c in VALUE_COLS], F.lit(True).alias("in_new"))
     o = s.select(*MEASURE_KEY, *[F.col(c).alias(f"o_{c}") for c in VALUE_COLS], F.lit(True).alias("in_old"))
     j = n.join(o, list(MEASURE_KEY), "full_outer")

@@ -48,6 +48,27 @@ def sliding_window_stats(readings: DataFrame, window: str = "2 seconds", slide:
                     *GROUP, "max_temp", "min_temp", "avg_pressure", "avg_humidity"))
 
 
+def long_window_stats(readings: DataFrame, window: str, slide: str) -> DataFrame:
+    """The same result as :func:`sliding_window_stats` for windows that are many slides long.
+
+    ``slide`` must divide ``window``.  Readings are first reduced to one row per slide and group,
+    so only those rows are copied into every window that covers them.
+    """
+    step = F.window(EVENT_TIME, slide)
+    steps = (with_event_time(readings).groupBy(step.alias("step"), *GROUP)
+             .agg(F.max("temp").alias("max_temp"), F.min("temp").alias("min_temp"),
+                  *(f(c).alias(f"{c}_{name}") for c in ("pressure", "humidity") for name, f in (("sum", F.sum), ("n", F.count))))
+             .withColumn("step_start", F.col("step.start")))
+
+    def mean(c: str):
+        return F.try_divide(F.sum(f"{c}_sum").cast("double"), F.sum(f"{c}_n")).alias(f"avg_{c}")
+
+    return (steps.groupBy(F.window("step_start", window, slide).alias("w"), *GROUP)
+            .agg(F.max("max_temp").alias("max_temp"), F.min("min_temp").alias("min_temp"), mean("pressure"), mean("humidity"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    *GROUP, "max_temp", "min_temp", "avg_pressure", "avg_humidity"))
+
+
 def measure_rows(stats: DataFrame) -> DataFrame:
     """Window statistics as measure-table rows: Celsius extremes (minus the integer 273)
     and means narrowed to 32-bit floats, keyed by window start, station and position."""

@@ -17,9 +17,12 @@ from meteostream.sources.tables import read_table
 STORE_COLS = [f.name for f in MEASURE_STORE.fields]
 
 
+def _readings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "station_readings").select("id", "lon", "lat", "temp", "pressure", "humidity", "datetime")
+
+
 def _recomputed(spark: SparkSession, folder: str) -> DataFrame:
-    readings = read_table(spark, folder, "station_readings").select("id", "lon", "lat", "temp", "pressure", "humidity", "datetime")
-    return W.window_measures(readings)
+    return W.window_measures(_readings(spark, folder))
 
 
 def _stored(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +31,11 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
 
 def measure_store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Window keys missing from, extra in, or different in the store against measures recomputed from readings."""
-    return ST.reconcile(_recomputed(spark, folder), _stored(spark, folder))
+    # A reading lies in the windows that start in its own second and the one before.
+    first, last = _readings(spark, folder).agg(F.min("datetime") - 1, F.max("datetime")).first()
+    if first is None:  # no readings, no range: an empty one
+        first, last = 1, 0
+    return ST.reconcile(_recomputed(spark, folder), _stored(spark, folder), first, last)
 
 
 MEASURE_STORE_RECONCILIATION_SQL = """
@@ -66,5 +73,8 @@ def measure_store_backfill(spark: SparkSession, folder: str, day: str | dt.date
                            out: str | None = None) -> DataFrame:
     """The store with one UTC day replaced by measures recomputed from readings; other days untouched."""
     out = out or run_dir(spark, "measure-store")
-    replaced = ST.replace_day(_recomputed(spark, folder), _stored(spark, folder), day, F.current_timestamp())
+    midnight = (dt.date.fromisoformat(str(day)) - dt.date(1970, 1, 1)).days * 86400
+    # The day's last window also covers the first second of the next day.
+    of_day = _readings(spark, folder).where(F.col("datetime").between(midnight, midnight + 86400))
+    replaced = ST.replace_day(W.window_measures(of_day), _stored(spark, folder), day, F.current_timestamp())
     return _write_store(spark, replaced, out)

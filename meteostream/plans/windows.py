@@ -39,7 +39,7 @@ GROUP BY s, id, lon, lat
 
 def station_window_stats_30m(spark: SparkSession, folder: str) -> DataFrame:
     """The same statistics over 30-minute windows starting every minute."""
-    return W.sliding_window_stats(_readings(spark, folder), "30 minutes", "1 minute")
+    return W.long_window_stats(_readings(spark, folder), "30 minutes", "1 minute")
 
 
 STATION_WINDOW_STATS_30M_SQL = """
