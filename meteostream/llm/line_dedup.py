@@ -4,7 +4,7 @@ Lines are hashed, and of every ``run_lines`` consecutive lines the smallest hash
 fingerprint (winnowing).  Two equal runs of that length choose the same line of theirs, so every
 repeated run is found by joining fingerprints.  Around each shared fingerprint the match is
 extended both ways to the runs that contain it, and runs whose whole content occurs earlier lose
-their lines.  All of it is DataFrame work; fingerprints and runs are aggregated before they are
+their lines.  A line as long as a paragraph is a run by itself.  All of it is DataFrame work; fingerprints and runs are aggregated before they are
 joined, so a line that a third of all documents share stays cheap.
 """
 
@@ -16,6 +16,7 @@ from meteostream.llm.documents import documents, whole_text
 from meteostream.llm.storage import stored
 
 LAST = 2**63 - 1
+PARAGRAPH_WORDS = 50
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -25,12 +26,16 @@ def _keyed(docs: DataFrame) -> DataFrame:
                        F.xxhash64(text).alias("version"), text.alias("text"))
 
 
+def _spaces(content: Column) -> Column:
+    return F.char_length(content) - F.char_length(F.replace(content, F.lit(" "), F.lit("")))
+
+
 def _fingerprints(docs: DataFrame, run_lines: int) -> DataFrame:
     """One row for each fingerprint of a document, with the runs that chose it."""
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line"), F.trim(F.translate(line, "\t\r", "  ")).alias("content")))
     filled = F.transform(F.filter(lines, lambda x: x["content"] != ""),
-                         lambda x: F.struct(x["line"].alias("line"), F.xxhash64(x["content"]).alias("hash")))
-    with_lines = _keyed(docs).select("doc", "version", filled.alias("filled")).where(F.size("filled") >= run_lines)
+                         lambda x: F.struct(x["line"].alias("line"), F.xxhash64(x["content"]).alias("hash"), _spaces(x["content"]).alias("spaces")))
+    with_lines = _keyed(docs).select("doc", "version", filled.alias("filled"))
 
     def run(start: Column) -> Column:
         part = F.slice("filled", start + 1, run_lines)
@@ -38,8 +43,13 @@ def _fingerprints(docs: DataFrame, run_lines: int) -> DataFrame:
         return F.struct(F.array_min(hashes).alias("fingerprint"), F.xxhash64(hashes).alias("run"),
                         start.alias("start"), part["line"].alias("lines"))
 
-    starts = F.sequence(F.lit(0), F.size("filled") - run_lines)
-    return with_lines.select("doc", "version", F.inline(F.transform(starts, run)))
+    def paragraph(x: Column) -> Column:
+        return F.struct(x["hash"].alias("fingerprint"), F.xxhash64(F.array(x["hash"])).alias("run"),
+                        x["line"].alias("start"), F.array(x["line"]).alias("lines"))
+
+    starts = F.slice(F.sequence(F.lit(0), F.size("filled")), 1, F.greatest(F.size("filled") - run_lines + 1, F.lit(0)))
+    paragraphs = F.filter("filled", lambda x: x["spaces"] >= PARAGRAPH_WORDS - 1)
+    return with_lines.select("doc", "version", F.inline(F.concat(F.transform(starts, run), F.transform(paragraphs, paragraph))))
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = 2) -> DataFrame:
@@ -61,7 +71,7 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 2) -> DataFrame:
     ``line_dedup`` of ``n_lines`` and ``n_removed``.
 
     A run is ``run_lines`` or more consecutive lines, blank ones skipped and outer white space
-    ignored; shorter repeats, such as a single heading, stay.  Of equal runs the one in the
+    ignored, or one line of 50 words or more; shorter repeats, such as a single heading, stay.  Of equal runs the one in the
     smallest ``doc_id`` stays (in one document, the topmost).  No row is dropped: a document
     that repeats earlier ones throughout keeps a text without lines.  Rows that agree in id and
     text are one document and change alike; null ids come last; a null text stays null.
