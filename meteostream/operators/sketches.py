@@ -6,6 +6,8 @@ only small sketches cross the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,14 +48,13 @@ def delivery_delay_quantiles(raw: DataFrame) -> DataFrame:
 
 
 def heavy_hitter_keys(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``min_share`` of all rows, with their message counts.
+    """Keys holding at least ``min_share`` of all rows, with estimated message counts.
 
-    One pass of a partially aggregated count per key: each task keeps one
-    counter per distinct key it sees (spilling if needed), only the per-task
-    counters are shuffled, and the counts are exact, which meets any error bound.
-    The threshold is applied to the total row count.
+    One pass with a fixed number of counters a task.  Counts are off by far less than a quarter of
+    the share, so every key that reaches it is found and none with half of it.
     """
-    total = raw.select(F.count(F.lit(1))).scalar()
-    counts = raw.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
-    return (counts.where(F.col("messages") >= F.lit(min_share) * total)
-            .select("key", F.col("messages").cast("double").alias("messages_est")))
+    least = 0.75 * min_share
+    top = F.expr(f"approx_top_k(key, {math.ceil(1 / least)}, {math.ceil(100 / min_share)}) FILTER (WHERE key IS NOT NULL)")
+    return (raw.agg(F.count(F.lit(1)).alias("n"), top.alias("top")).select("n", F.inline("top"))
+            .where(F.col("count") >= least * F.col("n"))
+            .select(F.col("item").alias("key"), F.col("count").cast("double").alias("messages_est")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteostream.functions.time import ts_utc_date
+from meteostream.functions.time import ts_hour_start, ts_utc_date
 from meteostream.schema import MEASURE_KEY
 
 VALUE_COLS = ("maxtemp", "mintemp", "avghumed", "avgpres")
@@ -35,6 +35,20 @@ def merge(new: DataFrame, stored: DataFrame, now_col) -> DataFrame:
     return kept.unionByName(fresh.select(*stored.columns))
 
 
+def downsample(stored: DataFrame, before, now_col) -> DataFrame:
+    """Store with the rows that start before a time merged into one per UTC hour, station and position.
+
+    ``span_s`` is the time a row covers.  Rows that are hourly already keep their values.
+    """
+    rows = stored if "span_s" in stored.columns else stored.withColumn("span_s", F.lit(2))
+    hourly = (rows.where(F.col("start_window") < before)
+              .groupBy(ts_hour_start("start_window").alias("start_window"), "idcity", "lon", "lat")
+              .agg(F.max("maxtemp").alias("maxtemp"), F.min("mintemp").alias("mintemp"),
+                   *(F.avg(c).cast("float").alias(c) for c in ("avghumed", "avgpres")))
+              .withColumns({"span_s": F.lit(3600), "updated_at": now_col}))
+    return rows.where(F.col("start_window") >= before).unionByName(hourly)
+
+
 def replace_day(new: DataFrame, stored: DataFrame, day, now_col) -> DataFrame:
     """Store with every row of UTC ``day`` replaced by the new rows of that day."""
     d = F.to_date(F.lit(str(day)))

@@ -120,6 +120,13 @@ def window_starts(readings: DataFrame, window: str = "2 seconds", slide: str = "
     return df.select(F.window(EVENT_TIME, window, slide).start.alias("start_window")).distinct()
 
 
+def hourly_stats_by_event_time(readings: DataFrame) -> DataFrame:
+    """:func:`hourly_station_stats` over event-time windows, so that a watermark lets old hours go."""
+    return (with_event_time(readings).groupBy(F.window(EVENT_TIME, "1 hour").alias("w"), *GROUP)
+            .agg(F.count(F.lit(1)).alias("readings"), *_stats_aggs())
+            .select(F.col("w.start").alias("hour_start"), *GROUP, "readings", "max_temp", "min_temp", "avg_pressure", "avg_humidity"))
+
+
 def hourly_station_stats(readings: DataFrame) -> DataFrame:
     """Per tumbling UTC hour and (id, lon, lat): count, temperature range, mean pressure and humidity."""
     return (readings.groupBy(utc_hour_start("datetime").alias("hour_start"), *GROUP)

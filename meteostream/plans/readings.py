@@ -287,3 +287,22 @@ SELECT id, to_timestamp(min(datetime)) AS session_start, to_timestamp(max(dateti
        CAST(sum(n) AS BIGINT) AS readings
 FROM s GROUP BY id, sid
 """
+
+
+def silent_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered stations that never reported, or whose last reading is over an hour older than the newest of all."""
+    readings = _readings(spark, folder).where("datetime != 0")
+    newest = readings.select(F.max("datetime").cast("bigint")).scalar()
+    last = readings.groupBy("id").agg(F.max("datetime").cast("bigint").alias("last"))
+    register = _stations(spark, folder).select("station_id", "name", "country")
+    return (register.join(last, register["station_id"] == last["id"].cast("bigint"), "left")
+            .select("station_id", "name", "country", F.timestamp_seconds("last").alias("last_seen"), (newest - F.col("last")).alias("silent_s"))
+            .where("last_seen is null or silent_s > 3600"))
+
+
+SILENT_STATIONS_SQL = """
+WITH r AS (SELECT id, max(datetime) AS last FROM station_readings WHERE datetime <> 0 GROUP BY id)
+SELECT station_id, name, country, to_timestamp(last) AS last_seen, (SELECT max(last) FROM r) - last AS silent_s
+FROM stations LEFT JOIN r ON station_id = id
+WHERE last IS NULL OR (SELECT max(last) FROM r) - last > 3600
+"""

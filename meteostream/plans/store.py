@@ -54,11 +54,16 @@ WHERE o.maxtemp IS NULL OR n.maxtemp IS NULL OR n.maxtemp <> o.maxtemp OR n.mint
 """
 
 
-def _write_store(spark: SparkSession, store_rows: DataFrame, out: str) -> DataFrame:
+def _write_store(spark: SparkSession, store_rows: DataFrame, out: str, columns: list[str] = STORE_COLS) -> DataFrame:
     """Write a complete store as a new day-partitioned table and read it back."""
-    (store_rows.select(*STORE_COLS, ts_utc_date("start_window").alias("day"))
+    (store_rows.select(*columns, ts_utc_date("start_window").alias("day"))
      .write.partitionBy("day").parquet(out + "/store"))
-    return spark.read.parquet(out + "/store").select(*STORE_COLS)
+    return spark.read.parquet(out + "/store").select(*columns)
+
+
+def _midnight(day: str | dt.date) -> int:
+    """Epoch second at which a UTC day begins."""
+    return (dt.date.fromisoformat(str(day)) - dt.date(1970, 1, 1)).days * 86400
 
 
 def measure_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -73,8 +78,15 @@ def measure_store_backfill(spark: SparkSession, folder: str, day: str | dt.date
                            out: str | None = None) -> DataFrame:
     """The store with one UTC day replaced by measures recomputed from readings; other days untouched."""
     out = out or run_dir(spark, "measure-store")
-    midnight = (dt.date.fromisoformat(str(day)) - dt.date(1970, 1, 1)).days * 86400
+    midnight = _midnight(day)
     # The day's last window also covers the first second of the next day.
     of_day = _readings(spark, folder).where(F.col("datetime").between(midnight, midnight + 86400))
     replaced = ST.replace_day(W.window_measures(of_day), _stored(spark, folder), day, F.current_timestamp())
     return _write_store(spark, replaced, out)
+
+
+def measure_store_downsample(spark: SparkSession, folder: str, day: str | dt.date = "2026-02-02",
+                             out: str | None = None) -> DataFrame:
+    """The store with measures from before ``day`` merged into hourly rows, written as a new table."""
+    reduced = ST.downsample(_stored(spark, folder), F.timestamp_seconds(F.lit(_midnight(day))), F.current_timestamp())
+    return _write_store(spark, reduced, out or run_dir(spark, "measure-store"), ["start_window", "span_s", *STORE_COLS[1:]])

@@ -15,6 +15,7 @@ from meteostream.operators import quality as Q
 from meteostream.operators import windows as W
 from meteostream.session import run_dir
 from meteostream.sinks.files import write_documents
+from meteostream.sinks.keyed_table import KeyedTable
 from meteostream.sources.tables import read_table
 
 READING_COLS = ("id", "lon", "lat", "temp", "pressure", "humidity", "datetime")
@@ -123,6 +124,25 @@ GROUP BY s, id, lon, lat
 """
 
 
+def measure_document_upsert(spark: SparkSession, folder: str, first_run: str = "2026-02-04 00:00:00+00:00",
+                            out: str | None = None) -> DataFrame:
+    """Documents keyed by window group, exported at ``first_run`` and again when all readings are there.
+
+    The second run replaces the documents of the first instead of adding to them.
+    """
+    readings = _readings(spark, folder, "id", "lon", "lat", "temp", "pressure", "humidity", "datetime", "arrival_ts")
+    documents = W.measure_documents(W.sliding_window_stats(readings))
+    store = KeyedTable(out or run_dir(spark, "measure-documents"), ["start_window", "idcity", "log", "lat"],
+                       documents.columns, documents.schema)
+    arrived = readings.where(F.col("arrival_ts") < F.lit(first_run).cast("timestamp"))
+    store.upsert(W.measure_documents(W.sliding_window_stats(arrived)))
+    store.upsert(documents)
+    return store.read()
+
+
+MEASURE_DOCUMENT_UPSERT_SQL = MEASURE_DOCUMENT_EXPORT_SQL
+
+
 def station_window_measures_named(spark: SparkSession, folder: str) -> DataFrame:
     """Measure rows with the register's cleaned station name and country (null when unknown).
 

@@ -1,4 +1,4 @@
-"""A keyed Parquet table with upserts: one row per key, later writes replace earlier ones.
+"""A keyed table of Parquet rows or JSON documents with upserts: one row per key, later writes replace earlier ones.
 
 Each batch is written as a generation of its own, and reading takes the newest row of each key.
 A write therefore reads nothing of the table and never touches rows that are already there, so a
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meteostream.sinks.fs import names_in
 
@@ -19,13 +20,16 @@ BASE = -1
 
 
 class KeyedTable:
-    def __init__(self, path: str, key: Sequence[str], columns: Sequence[str] | None = None):
+    def __init__(self, path: str, key: Sequence[str], columns: Sequence[str] | None = None,
+                 documents: StructType | None = None):
+        """With the schema of its ``documents`` the table holds JSON instead of Parquet."""
         self.path = path
+        self.documents = documents
         self.key = list(key)
         self.columns = list(columns) if columns else None
 
     def _write(self, rows: DataFrame, generation: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/generation={generation}")
+        rows.write.mode("overwrite").format("json" if self.documents else "parquet").save(f"{self.path}/generation={generation}")
 
     def upsert(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Add ``batch`` (one row per key).  A batch id names its generation, so a replayed batch
@@ -36,7 +40,8 @@ class KeyedTable:
         self._write(batch if self.columns is None else batch.select(*self.columns), batch_id)
 
     def read(self) -> DataFrame:
-        rows = SparkSession.getActiveSession().read.parquet(self.path)
+        reader = SparkSession.getActiveSession().read
+        rows = reader.schema(self.documents).json(self.path) if self.documents else reader.parquet(self.path)
         columns = self.columns or [c for c in rows.columns if c != "generation"]
         newest = F.max_by(F.struct(*(c for c in columns if c not in self.key)), "generation")
         return rows.groupBy(*self.key).agg(newest.alias("newest")).select(
@@ -44,7 +49,7 @@ class KeyedTable:
 
     def compacted(self, path: str) -> KeyedTable:
         """A new table at ``path`` that holds only the newest rows; later batches go there."""
-        table = KeyedTable(path, self.key, self.columns)
+        table = KeyedTable(path, self.key, self.columns, self.documents)
         table._write(self.read(), BASE)
         return table
 

@@ -50,7 +50,13 @@ def aggregator(avro_stream: DataFrame, table: KeyedTable, window: str = "2 secon
     ``output_partitions`` the rows are spread evenly over that many before they are written.
     """
     valid = decoded_readings(avro_stream).where("valid").select(*READING_FIELDS)
-    measures = W.window_measures(valid, window, slide)
+    return measures_update(valid, table, window, slide, output_partitions)
+
+
+def measures_update(readings: DataFrame, table: KeyedTable, window: str = "2 seconds", slide: str = "1 second",
+                    output_partitions: int | None = None) -> DataStreamWriter:
+    """Measure rows of a stream of readings, written as in :func:`aggregator`."""
+    measures = W.window_measures(readings, window, slide)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.repartition(output_partitions) if output_partitions else batch, batch_id)
@@ -74,6 +80,13 @@ def stats_update(readings_stream: DataFrame, table: KeyedTable, watermark: str |
     return stats.writeStream.outputMode("update").foreachBatch(lambda d, bid: table.upsert(d, bid))
 
 
+def hourly_stats_update(readings_stream: DataFrame, table: KeyedTable, delay: str = "3 days") -> DataStreamWriter:
+    """Changed hours of each station upserted into a keyed table; hours older than ``delay`` leave the state."""
+    timed = W.with_event_time(readings_stream.where("datetime != 0")).withWatermark(W.EVENT_TIME, delay)
+    return (W.hourly_stats_by_event_time(timed).writeStream.outputMode("update")
+            .foreachBatch(lambda df, bid: table.upsert(df, bid)))
+
+
 def stats_append(readings_stream: DataFrame, out_path: str, watermark: str = "10 seconds") -> DataStreamWriter:
     """Append mode: each window is written once, after the watermark passes its end."""
     df = W.with_event_time(readings_stream).withWatermark(W.EVENT_TIME, watermark)

@@ -5,12 +5,14 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from meteostream.functions.time import ts_utc_date
+from meteostream.operators import store as ST
 from meteostream.operators import windows as W
 from meteostream.plans import store
 from meteostream.schema import MEASURE_KEY
 from meteostream.session import run_dir
 from meteostream.sinks.keyed_table import measure_table
 from meteostream.sources.tables import read_table, stream_table
+from tests.helpers import assert_same_rows, duck
 
 
 def _measures(spark, folder):
@@ -91,3 +93,21 @@ def test_folder_table_behind_another_scheme_streams_all_its_rows(spark, data_dir
     query = stream.writeStream.format("memory").queryName("folder_table").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("folder_table").count() == rows.count()
+
+
+DOWNSAMPLED_SQL = """
+SELECT start_window, 2 AS span_s, idcity, lon, lat, maxtemp, mintemp, avghumed, avgpres
+FROM measure_store WHERE start_window >= TIMESTAMPTZ '2026-02-02 00:00:00+00'
+UNION ALL
+SELECT date_trunc('hour', start_window), 3600, idcity, lon, lat, max(maxtemp), min(mintemp),
+       CAST(avg(avghumed) AS FLOAT), CAST(avg(avgpres) AS FLOAT)
+FROM measure_store WHERE start_window < TIMESTAMPTZ '2026-02-02 00:00:00+00' GROUP BY ALL
+"""
+
+
+def test_downsampled_store_and_its_rerun(spark, data_dir):
+    reduced = store.measure_store_downsample(spark, data_dir)
+    assert_same_rows(reduced.drop("updated_at").toPandas(), duck(data_dir).execute(DOWNSAMPLED_SQL).df())
+    again = ST.downsample(reduced, F.timestamp_seconds(F.lit(1769990400)), F.current_timestamp()).select(reduced.columns)
+    assert again.drop("updated_at").exceptAll(reduced.drop("updated_at")).count() == 0
+    assert again.count() == reduced.count()

@@ -96,3 +96,20 @@ def test_rebalanced_aggregator_output_has_the_same_values(spark, data_dir):
     run_to_end(J.aggregator(stream_table(spark, data_dir, "avro_messages"), table, output_partitions=3),
                out + "/checkpoint")
     same(table.read(), streams.station_window_aggregator(spark, data_dir))
+
+
+def test_hourly_stats_stream_equals_batch_without_missing_times(spark, data_dir):
+    batch = W.hourly_station_stats(read_table(spark, data_dir, "station_readings").where("datetime != 0"))
+    same(streams.station_hourly_stats_stream(spark, data_dir), batch)
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_rebalanced_output_changes_no_rows(spark, data_dir, partitions):
+    same(streams.rebalanced_output(spark, data_dir, partitions), windows.station_window_measures(spark, data_dir))
+
+
+def test_deployed_decoder_rotates_all_fields_but_the_time(spark, data_dir):
+    deployed = codec.avro_decode_as_deployed(spark, data_dir).select("kafka_partition", "kafka_offset", "reading.*")
+    plain = codec.avro_decode(spark, data_dir).select(
+        "kafka_partition", "kafka_offset", *(F.col(held).alias(f) for f, held in zip(READING_FIELDS, avro.DEPLOYED_ORDER)))
+    same(deployed, plain)
