@@ -132,31 +132,38 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
             return links
 
 
+def _row_name(docs: DataFrame) -> list[Column]:
+    return [F.coalesce(docs["doc_id"].cast("long"), F.lit(LAST)).alias("doc"), F.xxhash64(whole_text(docs)).alias("version")]
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc`` (id; the largest number for null), ``fingerprint`` and ``component``.
+    """``doc`` (id; the largest number for null), ``version`` (hash of the text), ``fingerprint``,
+    ``component`` and ``component_version``.
 
     Documents belong together when a chain of links joins them, each of at most three differing
-    bits; ``component`` is the smallest id among them.  Texts without words share the
-    fingerprint zero and are linked like any other.
+    bits; ``component`` is the smallest id among them.  Ids may repeat or be null, so only
+    ``component`` and ``component_version`` together name a group: its first row by id and text.
+    Texts without words share the fingerprint zero and are linked like any other.
     """
-    marked = stored(docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(LAST)).alias("doc"),
-                                fingerprint(whole_text(docs)).alias("fingerprint")), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc").alias("first"))
+    marked = stored(docs.select(*_row_name(docs), fingerprint(whole_text(docs)).alias("fingerprint")), "fingerprints")
+    distinct = marked.groupBy("fingerprint").agg(F.min(F.struct("doc", "version")).alias("first"))
     roots = connected_components(fingerprint_links(distinct), "a", "b")
     linked = stored(distinct.join(roots, distinct["fingerprint"] == roots["node"]).select("fingerprint", "first", "root"), "linked")
     smallest = linked.groupBy("root").agg(F.min("first").alias("component"))
     joined = linked.join(smallest, "root").select("fingerprint", "component")
     classes = (distinct.join(joined, "fingerprint", "left")
                .select("fingerprint", F.coalesce("component", "first").alias("component")))
-    return marked.join(classes, "fingerprint").select("doc", "fingerprint", "component")
+    return marked.join(classes, "fingerprint").select("doc", "version", "fingerprint", F.col("component.doc").alias("component"),
+                                                      F.col("component.version").alias("component_version"))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group; of repeated ids, one row."""
+    """One row of ``docs`` for each group, the first by id and text."""
     names = docs.columns
-    kept = near_duplicate_groups(docs).where("doc = component").select("doc").distinct()
-    rows = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(LAST)).alias("doc"), F.struct(*(docs[c] for c in names)).alias("row"))
-    return rows.join(kept, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    kept = (near_duplicate_groups(docs).where("doc = component and version = component_version")
+            .select("doc", "version").distinct())
+    rows = docs.select(*_row_name(docs), F.struct(*(docs[c] for c in names)).alias("row"))
+    return rows.join(kept, ["doc", "version"], "left_semi").dropDuplicates(["doc", "version"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
