@@ -3,7 +3,8 @@
 Beside three patterns for well-known forms, source code and configuration are read as
 assignments.  A small lexer yields names, literals and operators; a literal belongs to the names
 it is assigned to, also through other names (``part = "..."; db_password = part``) and through
-``+``.  A literal counts as a secret when the most telling of its names and its own randomness
+``+``.  An unquoted value of a sensitive name runs to the next space or separator, whatever signs it
+has.  A literal counts as a secret when the most telling of its names and its own randomness
 together score high enough.
 """
 
@@ -28,6 +29,7 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "apikey": 1.0,
              "token": 0.8, "credential": 0.8, "credentials": 0.8, "bearer": 0.7, "auth": 0.5, "private": 0.4,
              "signing": 0.4, "access": 0.3, "key": 0.3, "api": 0.3}
+LEAST_NAME_SCORE = 0.6
 LEAST_SCORE = 1.2
 LEAST_LENGTH = 8
 
@@ -38,6 +40,14 @@ _LEXER = re.compile(r"""
   | (?P<plus>\+)
   | (?P<end>[\n;,{}])
 """, re.VERBOSE)
+_WORD = re.compile(r"[A-Za-z0-9_$][A-Za-z0-9_$./+-]*")
+# Commas, semicolons and operators belong to the value unless a space, the end or another assignment
+# follows; closing brackets and quotes at its end do not.  References such as ${NAME} are no values.
+_VALUE = re.compile(r"""
+    [^\S\n]*(?!["'`]|\$?[{(]|[A-Za-z0-9_$.-]+\s*(?::=|=>|=(?!=)|:(?!:))\s*(?:["'\s]|$))
+    ((?:[^\s,;]|[,;](?!\s|$|["']|[A-Za-z0-9_$.-]+[^\S\n]*[:=]))+)
+""", re.VERBOSE)
+_INNER_NAME = re.compile(r"[^\S\n]*([A-Za-z0-9_$.-]+)[:=]")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HINT = re.compile("pass|pwd|secret|token|credential|bearer|auth|private|signing|key", re.IGNORECASE)
 
@@ -55,20 +65,39 @@ def randomness(literal: str) -> float:
     return entropy / 5 * (1.0 if any(x.isdigit() for x in literal) else 0.6)
 
 
+def _unquoted_value(text: str, position: int, constants: dict) -> tuple[int, int] | None:
+    """The span of an unquoted value with signs that no name has; plain words are left to the lexer."""
+    inner = _INNER_NAME.match(text, position)
+    m = None if inner and name_score(inner[1]) else _VALUE.match(text, position)
+    if not m:
+        return None
+    value = m[1].rstrip(")]}>\"'`,;")
+    if not value or _WORD.fullmatch(value) or value in constants:
+        return None
+    return m.start(1), m.start(1) + len(value)
+
+
 def assigned_literals(text: str) -> dict[tuple[int, int], set[str]]:
     """Spans of literals with every name they are assigned to, directly or through other names."""
     literals: dict[tuple[int, int], set[str]] = {}
     constants: dict[str, set[tuple[int, int]]] = {}
     target, previous, value, joined = None, None, set(), False
-    for m in _LEXER.finditer(text):
-        kind = m.lastgroup
+    position, sensitive = 0, False
+    while m := _LEXER.search(text, position):
+        kind, position = m.lastgroup, m.end()
         if kind == "assign":
             if previous is not None:  # in a: b = c, both names get the value
                 target, value, joined = (target or []) + [previous], set(), True
+                sensitive = sensitive or name_score(previous) >= LEAST_NAME_SCORE
             previous = None
+            if sensitive and joined and (span := _unquoted_value(text, position, constants)):
+                value, joined, position = {span}, False, span[1]
+                for name in target:
+                    constants[name] = value
+                    literals.setdefault(span, set()).add(name)
             continue
         if kind == "end":
-            target, previous, value, joined = None, None, set(), False
+            target, previous, value, joined, sensitive = None, None, set(), False, False
             continue
         if kind == "plus":
             joined = True
@@ -94,11 +123,11 @@ def find_secrets(text: str) -> list[tuple[str, int, int, str | None, float | Non
     if (":" in text or "=" in text) and _HINT.search(text):
         found += [("assign", m.start(), m.end(), None, None) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_LENGTH]
         for (begin, end), names in assigned_literals(text).items():
-            if end - begin < LEAST_LENGTH or any(x.isspace() for x in text[begin:end]):
+            if end - begin < LEAST_LENGTH:
                 continue
             name = max(sorted(names), key=name_score)
             score = name_score(name) + randomness(text[begin:end])
-            if name_score(name) >= 0.6 and score >= LEAST_SCORE:
+            if name_score(name) >= LEAST_NAME_SCORE and score >= LEAST_SCORE:
                 found.append(("literal", begin, end, name, score))
     if "AKIA" in text:
         found += [("access", m.start(), m.end(), None, None) for m in ACCESS.finditer(text)]
