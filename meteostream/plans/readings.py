@@ -9,6 +9,7 @@ from meteostream.functions.time import utc_date, utc_hour_start
 from meteostream.operators import dedup as D
 from meteostream.operators import quality as Q
 from meteostream.operators import series as S
+from meteostream.operators.spatial import neighbour_temperatures
 from meteostream.schema import READING_FIELDS
 from meteostream.session import run_dir
 from meteostream.sources.tables import read_table
@@ -306,3 +307,23 @@ SELECT station_id, name, country, to_timestamp(last) AS last_seen, (SELECT max(l
 FROM stations LEFT JOIN r ON station_id = id
 WHERE last IS NULL OR (SELECT max(last) FROM r) - last > 3600
 """
+
+
+def neighbour_temperature_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's daily mean temperature against that of the stations within 500 km."""
+    usable = _readings(spark, folder).where("temp != 0 AND datetime != 0")
+    daily = usable.groupBy("id", utc_date("datetime").alias("obs_date")).agg(F.avg("temp").alias("mean_temp"))
+    return neighbour_temperatures(daily, _stations(spark, folder))
+
+
+NEIGHBOUR_TEMPERATURE_CHECK_SQL = """
+WITH s AS (SELECT DISTINCT station_id, radians(lon) AS lon, radians(lat) AS lat FROM stations WHERE lon + lat IS NOT NULL),
+     pairs AS (SELECT DISTINCT a.station_id AS id, b.station_id AS neighbour FROM s a JOIN s b ON a.station_id <> b.station_id
+               WHERE 2 * 6371 * asin(sqrt(least(1, sin((b.lat - a.lat) / 2) ** 2
+                     + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))) <= 500),
+     daily AS (SELECT id, CAST(to_timestamp(datetime) AT TIME ZONE 'UTC' AS DATE) AS obs_date, avg(temp) AS mean_temp
+               FROM station_readings WHERE temp <> 0 AND datetime <> 0 GROUP BY ALL)
+SELECT d.id, d.obs_date, count(*) AS neighbours, any_value(d.mean_temp) AS mean_temp, avg(o.mean_temp) AS neighbour_temp
+FROM daily d JOIN pairs p ON p.id = d.id JOIN daily o ON o.id = p.neighbour AND o.obs_date = d.obs_date
+GROUP BY d.id, d.obs_date
+"""

@@ -18,6 +18,7 @@ from meteostream.operators import windows as W
 from meteostream.schema import READING_FIELDS
 from meteostream.sinks.files import append_parquet
 from meteostream.sinks.keyed_table import KeyedTable
+from meteostream.sinks.row_writer import write_rows
 
 
 def bridge(raw_stream: DataFrame, out_path: str) -> DataStreamWriter:
@@ -53,6 +54,12 @@ def aggregator(avro_stream: DataFrame, table: KeyedTable, window: str = "2 secon
     return measures_update(valid, table, window, slide, output_partitions)
 
 
+def measures_by_row(avro_stream: DataFrame, writer, failed: str) -> DataStreamWriter:
+    """The rows of :func:`aggregator`, handed one by one to the user's ``writer``."""
+    valid = decoded_readings(avro_stream).where("valid").select(*READING_FIELDS)
+    return write_rows(W.window_measures(valid), writer, failed)
+
+
 def measures_update(readings: DataFrame, table: KeyedTable, window: str = "2 seconds", slide: str = "1 second",
                     output_partitions: int | None = None) -> DataStreamWriter:
     """Measure rows of a stream of readings, written as in :func:`aggregator`."""
