@@ -138,18 +138,19 @@ def quarantine_reason(has_payload: Column, top: Column, states: Column) -> Colum
 
 
 def with_quarantine_reason(raw: DataFrame) -> DataFrame:
-    """Add ``reason`` to raw messages: one JSON parse and one classification per field and row."""
+    """Add ``reason`` and the nine ``field_ints`` to raw messages: one JSON parse and one classification per row."""
     cols = list(raw.columns)
     parsed = materialize(raw, cols, {"__has": mj.has_payload("value"), "__top": mj.parse_top_level("value")})
-    classified = mj.with_field_states(parsed, "__top", ["__has", "__top"])
+    classified = mj.with_field_states(parsed, "__top", ["__top"])
     reason = quarantine_reason(F.col("__has"), F.col("__top"), F.col("field_states"))
-    return classified.select(*cols, reason.alias("reason"))
+    return classified.select(*cols, reason.alias("reason"), "field_ints")
 
 
 def field_quality(raw: DataFrame) -> DataFrame:
     """Per reading field: how many object payloads carry it numeric, null, invalid or missing."""
-    parsed = mj.with_top_level(raw.select("value"), name="m").where(F.col("m").isNotNull())
-    states = mj.with_field_states(parsed.select("m"), "m", ["m"])
+    parsed = mj.with_top_level(raw.select("value"), name="m").select("m")
+    # Payloads that are not objects have no states and drop out when these are listed.
+    states = mj.with_field_states(parsed, "m")
     per_field = states.select(F.explode(F.arrays_zip(
         F.array(*[F.lit(f) for f in READING_FIELDS]).alias("field"), F.col("field_states").alias("state"))).alias("s"))
     counts = per_field.groupBy(F.col("s.field").alias("field")).agg(*[
@@ -168,14 +169,15 @@ def extra_top_level_names(raw: DataFrame) -> DataFrame:
             .groupBy("name").agg(F.count(F.lit(1)).alias("messages")))
 
 
-def quarantined_messages(raw: DataFrame) -> DataFrame:
-    """Rows of ``raw`` that fail, with their ``reason``."""
-    return with_quarantine_reason(raw).where(F.col("reason").isNotNull())
+def quarantined_messages(classified: DataFrame) -> DataFrame:
+    """Messages that fail, with their ``reason``."""
+    return classified.where(F.col("reason").isNotNull()).drop("field_ints")
 
 
-def clean_messages(raw: DataFrame) -> DataFrame:
-    """The complement of the quarantine: rows that continue to the bridge."""
-    return with_quarantine_reason(raw).where(F.col("reason").isNull()).drop("reason")
+def clean_readings(classified: DataFrame) -> DataFrame:
+    """The readings of all other messages, with the message's ``key``, ready for the bridge."""
+    fields = [F.col("field_ints")[i].alias(f) for i, f in enumerate(READING_FIELDS)]
+    return classified.where(F.col("reason").isNull()).select("key", *fields)
 
 
 def messages_per_key(raw: DataFrame) -> DataFrame:

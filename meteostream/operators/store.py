@@ -1,11 +1,11 @@
-"""Measure-store maintenance: reconcile, merge and replace a day."""
+"""Measure-store maintenance: reconcile and downsample."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteostream.functions.time import ts_hour_start, ts_utc_date
+from meteostream.functions.time import ts_hour_start
 from meteostream.schema import MEASURE_KEY
 
 VALUE_COLS = ("maxtemp", "mintemp", "avghumed", "avgpres")
@@ -28,13 +28,6 @@ def reconcile(recomputed: DataFrame, stored: DataFrame, first_second: int, last_
     return j.select(*MEASURE_KEY, status.alias("status")).where(F.col("status").isNotNull())
 
 
-def merge(new: DataFrame, stored: DataFrame, now_col) -> DataFrame:
-    """Store after merging ``new``: new rows (stamped ``now_col``) replace stored rows with the same key."""
-    fresh = new.withColumn("updated_at", now_col)
-    kept = stored.join(new.select(*MEASURE_KEY), list(MEASURE_KEY), "left_anti")
-    return kept.unionByName(fresh.select(*stored.columns))
-
-
 def downsample(stored: DataFrame, before, now_col) -> DataFrame:
     """Store with the rows that start before a time merged into one per UTC hour, station and position.
 
@@ -47,11 +40,3 @@ def downsample(stored: DataFrame, before, now_col) -> DataFrame:
                    *(F.avg(c).cast("float").alias(c) for c in ("avghumed", "avgpres")))
               .withColumns({"span_s": F.lit(3600), "updated_at": now_col}))
     return rows.where(F.col("start_window") >= before).unionByName(hourly)
-
-
-def replace_day(new: DataFrame, stored: DataFrame, day, now_col) -> DataFrame:
-    """Store with every row of UTC ``day`` replaced by the new rows of that day."""
-    d = F.to_date(F.lit(str(day)))
-    others = stored.where(ts_utc_date("start_window") != d)
-    fresh = new.where(ts_utc_date("start_window") == d).withColumn("updated_at", now_col)
-    return others.unionByName(fresh.select(*stored.columns))

@@ -7,12 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteostream.functions.time import ts_utc_date
 from meteostream.operators import store as ST
 from meteostream.operators import windows as W
-from meteostream.schema import MEASURE_STORE
+from meteostream.schema import MEASURE_KEY, MEASURE_STORE
 from meteostream.session import run_dir
+from meteostream.sinks.keyed_table import KeyedTable
 from meteostream.sources.tables import read_table
+from meteostream.streaming import jobs as J
+from meteostream.streaming.runner import run_and_merge
 
 STORE_COLS = [f.name for f in MEASURE_STORE.fields]
 
@@ -54,11 +56,9 @@ WHERE o.maxtemp IS NULL OR n.maxtemp IS NULL OR n.maxtemp <> o.maxtemp OR n.mint
 """
 
 
-def _write_store(spark: SparkSession, store_rows: DataFrame, out: str, columns: list[str] = STORE_COLS) -> DataFrame:
-    """Write a complete store as a new day-partitioned table and read it back."""
-    (store_rows.select(*columns, ts_utc_date("start_window").alias("day"))
-     .write.partitionBy("day").parquet(out + "/store"))
-    return spark.read.parquet(out + "/store").select(*columns)
+def measure_store(spark: SparkSession, folder: str, out: str | None, **settings) -> KeyedTable:
+    """The store below ``out``.  Its first state is the landed table, which is never written to."""
+    return KeyedTable((out or run_dir(spark, "measure-store")) + "/store", MEASURE_KEY, STORE_COLS, base=_stored(spark, folder), **settings)
 
 
 def _midnight(day: str | dt.date) -> int:
@@ -66,27 +66,43 @@ def _midnight(day: str | dt.date) -> int:
     return (dt.date.fromisoformat(str(day)) - dt.date(1970, 1, 1)).days * 86400
 
 
+def _between(first: int, end: int) -> str:
+    """SQL condition for windows that start from one epoch second on and before another."""
+    return f"start_window >= timestamp_seconds({first}) AND start_window < timestamp_seconds({end})"
+
+
 def measure_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The store after merging freshly computed measures: new values for recomputed keys,
-    other stored rows unchanged.  The merged store is written as a new table in one job."""
-    out = out or run_dir(spark, "measure-store")
-    merged = ST.merge(_recomputed(spark, folder), _stored(spark, folder), F.current_timestamp())
-    return _write_store(spark, merged, out)
-
-
-def measure_store_backfill(spark: SparkSession, folder: str, day: str | dt.date = "2026-02-03",
-                           out: str | None = None) -> DataFrame:
-    """The store with one UTC day replaced by measures recomputed from readings; other days untouched."""
-    out = out or run_dir(spark, "measure-store")
-    midnight = _midnight(day)
-    # The day's last window also covers the first second of the next day.
-    of_day = _readings(spark, folder).where(F.col("datetime").between(midnight, midnight + 86400))
-    replaced = ST.replace_day(W.window_measures(of_day), _stored(spark, folder), day, F.current_timestamp())
-    return _write_store(spark, replaced, out)
+    """The store after merging freshly computed measures: new values for recomputed keys, other rows unchanged."""
+    store = measure_store(spark, folder, out)
+    store.upsert(_recomputed(spark, folder).withColumn("updated_at", F.current_timestamp()))
+    return store.read()
 
 
-def measure_store_downsample(spark: SparkSession, folder: str, day: str | dt.date = "2026-02-02",
-                             out: str | None = None) -> DataFrame:
-    """The store with measures from before ``day`` merged into hourly rows, written as a new table."""
-    reduced = ST.downsample(_stored(spark, folder), F.timestamp_seconds(F.lit(_midnight(day))), F.current_timestamp())
-    return _write_store(spark, reduced, out or run_dir(spark, "measure-store"), ["start_window", "span_s", *STORE_COLS[1:]])
+def measure_store_backfill(spark: SparkSession, folder: str, day: str | dt.date = "2026-02-03", out: str | None = None) -> DataFrame:
+    """The store with one UTC day replaced by measures recomputed from readings.
+
+    Only that day's rows are written, and they take the place of the old ones in one step.
+    """
+    store, midnight = measure_store(spark, folder, out), _midnight(day)
+    # The day's last window also covers the first second of the next day.
+    of_day = _readings(spark, folder).where(F.col("datetime").between(midnight, midnight + 86400))
+    where = _between(midnight, midnight + 86400)
+    store.replace(W.window_measures(of_day).where(where).withColumn("updated_at", F.current_timestamp()), where)
+    return store.read()
+
+
+def measure_store_downsample(spark: SparkSession, folder: str, day: str | dt.date = "2026-02-02", out: str | None = None) -> DataFrame:
+    """The store with measures from before ``day`` merged into hourly rows, which take their place in one step."""
+    columns = ["start_window", "span_s", *STORE_COLS[1:]]
+    store = KeyedTable((out or run_dir(spark, "measure-store")) + "/store", ["start_window", "span_s", "idcity", "lon", "lat"], columns,
+                       base=_stored(spark, folder).withColumn("span_s", F.lit(2)))
+    where = f"start_window < timestamp_seconds({_midnight(day)})"
+    store.replace(ST.downsample(store.read().where(where), F.timestamp_seconds(F.lit(_midnight(day))), F.current_timestamp()), where)
+    return store.read()
+
+
+def merged_measure_store(spark: SparkSession, folder: str, readings_stream: DataFrame, out: str) -> DataFrame:
+    """The store kept up to date by a stream of readings, while its folders are merged again and again."""
+    store = measure_store(spark, folder, out)
+    run_and_merge(J.store_update(readings_stream, store), out + "/checkpoint", store)
+    return store.read()

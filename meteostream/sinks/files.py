@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def append_parquet(df: DataFrame, path: str, batch_id: int | None = None) -> None:
+def append_parquet(df: DataFrame, path: str, batch_id: int | None = None, *partitions: str) -> None:
     """Append rows to a Parquet folder, tagging them with the micro-batch that wrote them.
 
     On a replayed batch the rows of that batch id are written again into their
     own ``batch_id`` partition with overwrite, so a replay never duplicates them.
     """
     if batch_id is None:
-        df.write.mode("append").parquet(path)
+        df.write.mode("append").partitionBy(*partitions).parquet(path)
         return
     (df.withColumn("batch_id", F.lit(int(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy("batch_id", *partitions).parquet(path))
 
 
 def write_documents(df: DataFrame, path: str) -> None:

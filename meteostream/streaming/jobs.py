@@ -71,10 +71,16 @@ def measures_update(readings: DataFrame, table: KeyedTable, window: str = "2 sec
     return measures.writeStream.outputMode("update").foreachBatch(write)
 
 
-def stats_complete(readings_stream: DataFrame, out_path: str) -> DataStreamWriter:
-    """Complete-mode sliding-window statistics; each batch's full result lands under its batch id."""
+def store_update(readings: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Measure rows of a stream of readings merged into a store that keeps the time of each merge."""
+    return W.window_measures(readings).writeStream.outputMode("update").foreachBatch(
+        lambda df, bid: table.upsert(df.withColumn("updated_at", F.current_timestamp()), bid))
+
+
+def stats_complete(readings_stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Complete-mode sliding-window statistics; each batch's full result takes the place of the last one."""
     stats = W.sliding_window_stats(readings_stream)
-    return stats.writeStream.outputMode("complete").foreachBatch(lambda df, bid: append_parquet(df, out_path, bid))
+    return stats.writeStream.outputMode("complete").foreachBatch(lambda df, bid: table.put(df))
 
 
 def stats_update(readings_stream: DataFrame, table: KeyedTable, watermark: str | None = None) -> DataStreamWriter:
@@ -121,9 +127,9 @@ def latest_per_station(readings_stream: DataFrame, table: KeyedTable) -> DataStr
     return latest.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid))
 
 
-def sessions_complete(readings_stream: DataFrame, out_path: str, gap: str = "10 minutes") -> DataStreamWriter:
+def sessions_complete(readings_stream: DataFrame, table: KeyedTable, gap: str = "10 minutes") -> DataStreamWriter:
     """Reporting sessions through session windows; complete output, since merges move session keys."""
     from meteostream.operators.series import session_window_sessions
 
     s = session_window_sessions(readings_stream, gap)
-    return s.writeStream.outputMode("complete").foreachBatch(lambda df, bid: append_parquet(df, out_path, bid))
+    return s.writeStream.outputMode("complete").foreachBatch(lambda df, bid: table.put(df))

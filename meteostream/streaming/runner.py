@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import time
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from meteostream.sinks.keyed_table import KeyedTable
+
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None, available_now: bool = True,
           name: str | None = None) -> StreamingQuery:
@@ -30,6 +33,16 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = Non
     return q
 
 
+def run_and_merge(writer: DataStreamWriter, checkpoint: str, table: KeyedTable, pause_s: float = 1.0) -> StreamingQuery:
+    """Process all available input while ``table``, which the stream writes, is merged again and again."""
+    q = start(writer, checkpoint, available_now=True)
+    spark = SparkSession.getActiveSession()
+    while not q.awaitTermination(pause_s):
+        table.merge(spark)
+    table.merge(spark)
+    return q
+
+
 def run_batches(writer: DataStreamWriter, checkpoint: str, batches: int = 1, timeout_s: float = 600.0,
                 trigger: str = "1 hour") -> StreamingQuery:
     """Run until ``batches`` micro-batches have completed, then stop the query.

@@ -142,7 +142,7 @@ def test_a_repeated_name_counts_by_its_last_value(spark):
     # Messages made up for the test.
     rest = "".join(f', "{f}": 1' for f in READING_FIELDS if f != "temp")
     raw = spark.createDataFrame([(1, '{"temp": null, "temp": 279' + rest + "}"), (2, '{"temp": 279, "temp": "hot", "x": 1, "x": 2' + rest + "}")], "n int, value string")
-    assert [r.n for r in Q.quarantined_messages(raw).collect()] == [2]
+    assert [r.n for r in Q.quarantined_messages(Q.with_quarantine_reason(raw)).collect()] == [2]
     temp = Q.field_quality(raw).where("field = 'temp'").first()
     assert (temp.numeric, temp.nulls, temp.invalid) == (1, 0, 1)
     assert [tuple(r) for r in Q.extra_top_level_names(raw).collect()] == [("x", 1)]

@@ -1,16 +1,19 @@
 """Keyed measure table: upserts replace by key, replays change nothing, a backfill replaces one day."""
 
 import datetime as dt
+import pathlib
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from meteostream.functions.time import ts_utc_date
 from meteostream.operators import store as ST
 from meteostream.operators import windows as W
-from meteostream.plans import store
+from meteostream.plans import codec, store
 from meteostream.schema import MEASURE_KEY
 from meteostream.session import run_dir
-from meteostream.sinks.keyed_table import measure_table
+from meteostream.sinks.keyed_table import KeyedTable, measure_table
 from meteostream.sources.tables import read_table, stream_table
 from tests.helpers import assert_same_rows, duck
 
@@ -80,7 +83,8 @@ def test_replayed_and_half_written_batches_leave_the_table_unchanged(spark):
     table.upsert(second, 1)
     want = [(1, "a"), (2, "c"), (3, "d")]
     assert sorted(map(tuple, table.read().collect())) == want
-    assert sorted(map(tuple, table.compacted(run_dir(spark, "replay-test")).read().collect())) == want
+    table.merge(spark)
+    assert sorted(map(tuple, table.read().collect())) == want
 
 
 def test_folder_table_behind_another_scheme_streams_all_its_rows(spark, data_dir):
@@ -111,3 +115,84 @@ def test_downsampled_store_and_its_rerun(spark, data_dir):
     again = ST.downsample(reduced, F.timestamp_seconds(F.lit(1769990400)), F.current_timestamp()).select(reduced.columns)
     assert again.drop("updated_at").exceptAll(reduced.drop("updated_at")).count() == 0
     assert again.count() == reduced.count()
+
+
+def data_files(path):
+    return {str(p): p.stat().st_mtime_ns for p in pathlib.Path(path.removeprefix("file:")).rglob("part-*")}
+
+
+def test_rerun_with_the_same_folder_adds_no_rows_and_leaves_other_files_alone(spark, data_dir):
+    for job in (store.measure_upsert, store.measure_store_backfill, store.measure_store_downsample, codec.reading_table_landing):
+        out = run_dir(spark, "rerun")
+        first = job(spark, data_dir, out=out).drop("updated_at").checkpoint()
+        files = data_files(out)
+        again = job(spark, data_dir, out=out).drop("updated_at")
+        assert again.exceptAll(first).count() == 0 and again.count() == first.count(), job.__name__
+        if job is not codec.reading_table_landing:
+            assert files.items() <= data_files(out).items(), job.__name__
+
+
+def test_backfill_writes_only_its_day(spark, data_dir):
+    out = run_dir(spark, "one-day")
+    store.measure_store_backfill(spark, data_dir, out=out)
+    days = spark.read.parquet(out + "/store").select(ts_utc_date("start_window").cast("string").alias("day")).distinct().collect()
+    assert [r.day for r in days] == ["2026-02-03"]
+
+
+def test_many_batches_leave_few_folders(spark):
+    # Rows made up for the test: batch i writes keys i and i + 1.
+    table = KeyedTable(run_dir(spark, "many-batches"), ["k"], merge_at=4, readers_s=0)
+    for i in range(50):
+        table.upsert(spark.createDataFrame([(i, i), (i + 1, i)], "k int, v int").coalesce(1), i)
+    assert sorted(map(tuple, table.read().collect())) == [*((i, i) for i in range(50)), (50, 49)]
+    assert len(table.folders(spark)) <= 9
+    table.merge(spark)
+    assert len(table.folders(spark)) == 1 and table.read().count() == 51
+
+
+def test_conditions_hide_only_earlier_rows_also_after_merges(spark):
+    # Rows made up for the test.
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "k int, v string")
+
+    table = KeyedTable(run_dir(spark, "conditions"), ["k"], base=rows((1, "a"), (2, "a"), (3, "a")), merge_at=2)
+    table.replace(rows((2, "b"), (7, "b")), "k >= 2")
+    before = table.read()
+    table.upsert(rows((3, "c")))
+    want = [(1, "a"), (2, "b"), (3, "c"), (7, "b")]
+    assert sorted(map(tuple, table.read().collect())) == want
+    assert sorted(map(tuple, before.collect())) == [(1, "a"), (2, "b"), (7, "b")]
+    table.merge(spark)
+    assert sorted(map(tuple, table.read().collect())) == want
+    table.put(rows((9, "d")))
+    assert table.read().collect() == [(9, "d")]
+
+
+def test_a_merge_that_is_cut_off_loses_nothing(monkeypatch, spark):
+    table = KeyedTable(run_dir(spark, "cut-off"), ["k"])
+    for i in range(3):  # made up for the test
+        table.upsert(spark.createDataFrame([(i, i)], "k int, v int"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(table, "_switch", stop)
+        with pytest.raises(RuntimeError):
+            table.merge(spark)
+    assert table.read().count() == 3
+    table.merge(spark)
+    assert table.read().count() == 3
+
+
+def test_writes_and_merges_at_once(spark):
+    table = KeyedTable(run_dir(spark, "at-once"), ["k"], merge_at=3)
+    table.upsert(spark.createDataFrame([(-1, 0)], "k int, v int"))  # made up for the test
+
+    def write(i):
+        table.upsert(spark.createDataFrame([(i, i)], "k int, v int").coalesce(1))
+
+    with ThreadPoolExecutor(4) as pool:
+        done = [pool.submit(write, i) for i in range(12)] + [pool.submit(table.merge, spark) for _ in range(4)]
+    assert all(f.exception() is None for f in done)
+    assert sorted(r.k for r in table.read().collect()) == list(range(-1, 12))
