@@ -151,6 +151,9 @@ class KeyedTable:
         return rows.groupBy(*self.key).agg(newest.alias("newest")).select(
             *(c if c in self.key else F.col("newest")[c].alias(c) for c in columns))
 
+    def exists(self, spark: SparkSession) -> bool:
+        return bool(self._state(spark)[1])
+
     def read(self) -> DataFrame:
         """The table as the newest state has it; later writes do not change what is read."""
         spark = SparkSession.getActiveSession()
