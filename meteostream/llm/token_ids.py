@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import tiktoken
@@ -19,6 +20,11 @@ ID_TYPE = np.dtype("<u2")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# White space of this length is encoded by itself: the pattern above runs out of stack on it.  ``\s``
+# has four control characters here that the pattern does not count as white space.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
@@ -30,10 +36,18 @@ class DocumentEncoder:
         if self.end > np.iinfo(ID_TYPE).max:
             raise ValueError("the vocabulary's ids do not fit 16 bits")
         self.encoding = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={})
+        self.unsplit = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=tokens, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
         """The text's ids and the end-of-document id."""
-        return np.append(self.encoding.encode_to_numpy(text, disallowed_special=()), self.end).astype(ID_TYPE)
+        parts, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            # The last white space before a word belongs to what follows.
+            end = space.end() - (space.end() < len(text))
+            parts += [self.encoding.encode_to_numpy(text[at:space.start()], disallowed_special=()),
+                      self.unsplit.encode_to_numpy(text[space.start():end], disallowed_special=())]
+            at = end
+        return np.concatenate([*parts, self.encoding.encode_to_numpy(text[at:], disallowed_special=()), [self.end]]).astype(ID_TYPE)
 
     def decode(self, ids: np.ndarray) -> str:
         return self.encoding.decode(ids[ids != self.end].tolist())
