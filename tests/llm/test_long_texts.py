@@ -2,10 +2,12 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
-from meteostream.llm import bpe, token_ids
+from meteostream.llm import bpe, language_model, recurrent_model, token_ids
 
 
 @pytest.fixture(scope="module")
@@ -24,3 +26,30 @@ def test_white_space_by_itself_gives_the_same_ids(monkeypatch, encoder):
 @pytest.mark.parametrize("text", ["x" + " " * 3_000_000 + "y", " \n" * 1_000_000, "\t" * 2_000_000 + "é"])
 def test_millions_of_white_space_characters(encoder, text):
     assert encoder.decode(encoder.encode(text)) == text
+
+
+def test_one_long_text_takes_memory_for_itself_only():
+    texts = [np.zeros(3, dtype=np.int32)] * 500 + [np.arange(40_000, dtype=np.int32) % 64]
+    model = recurrent_model.initial(np.ones(64))
+    tracemalloc.start()
+    scores = recurrent_model.score(model, texts)
+    assert tracemalloc.get_traced_memory()[1] < 4_000_000
+    tracemalloc.stop()
+    assert np.allclose(scores[:500], scores[0]) and scores[-1] < 10_000 * scores[0] / 3
+
+
+def test_language_model_beats_the_baseline_on_held_out_texts(spark):
+    # Made up: every word has two that may follow it.
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(60)]
+    follows = {w: rng.sample(words, 2) for w in words}
+
+    def text():
+        out = [rng.choice(words)]
+        for _ in range(150):
+            out.append(rng.choice(follows[out[-1]]))
+        return " ".join(out)
+
+    docs = spark.createDataFrame([(i, text()) for i in range(3000)], "doc_id long, text string").coalesce(1)
+    held = [r for r in language_model.score_documents(docs).collect() if r.held_out]
+    assert len(held) > 300 and sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
