@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from meteostream.functions import json as mj
 from meteostream.functions.columns import materialize
 from meteostream.functions.time import event_time, ts_hour_start, utc_date, whole_seconds_between
+from meteostream.operators.dedup import first_arrival_per_reading
 from meteostream.schema import READING_FIELDS
 
 def range_checks() -> list[tuple[str, Column]]:
@@ -214,3 +215,15 @@ def offset_audit(*topics: DataFrame) -> DataFrame:
     return agg.select("topic", "kafka_partition", "row_count", "offsets", "min_offset", "max_offset",
                       (F.col("max_offset") - F.col("min_offset") + 1 - F.col("offsets")).alias("missing"),
                       (F.col("row_count") - F.col("offsets")).alias("replayed"))
+
+
+def judged_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each distinct reading with its station's cleaned register entry and every reason to reject it."""
+    register = stations.select("station_id", clean_name("name").alias("name"), clean_country("country").alias("country"), "utc_offset_s")
+    known = first_arrival_per_reading(readings).join(register, F.col("id").cast("long") == F.col("station_id"), "left")
+    checks = [*range_checks(), ("unknown_station", F.col("station_id").isNull())]
+    reasons = F.filter(F.array(*[F.when(failed, F.lit(name)) for name, failed in checks]), lambda x: x.isNotNull())
+    return known.select(
+        "reading_id", F.col("id").cast("long").alias("station_id"), "name", "country", event_time("datetime").alias("observed_at"),
+        utc_date(F.col("datetime").cast("long") + F.col("utc_offset_s")).alias("local_date"), "lon", "lat", (F.col("temp") - 273).alias("temp_c"),
+        "pressure", "humidity", reasons.alias("reasons"))

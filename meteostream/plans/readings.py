@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from meteostream.functions.time import utc_date, utc_hour_start
 from meteostream.operators import dedup as D
@@ -12,6 +13,7 @@ from meteostream.operators import series as S
 from meteostream.operators.spatial import neighbour_temperatures
 from meteostream.schema import READING_FIELDS
 from meteostream.session import run_dir
+from meteostream.sinks.files import append_parquet
 from meteostream.sources.tables import read_table
 
 
@@ -327,3 +329,28 @@ SELECT d.id, d.obs_date, count(*) AS neighbours, any_value(d.mean_temp) AS mean_
 FROM daily d JOIN pairs p ON p.id = d.id JOIN daily o ON o.id = p.neighbour AND o.obs_date = d.obs_date
 GROUP BY d.id, d.obs_date
 """
+
+
+def curated_reading_table(spark: SparkSession, folder: str, out: str | None = None, input_id: int = 0) -> DataFrame:
+    """Clean readings with their station's name, country and local date; the others set aside with every reason.
+
+    All are written at once, by outcome and local date, so that a reading is in one place only.
+    ``input_id`` names the input: curating it again replaces its own rows and adds none.
+    """
+    out = out or run_dir(spark, "curated-readings")
+    judged = Q.judged_readings(_readings(spark, folder), _stations(spark, folder))
+    rows = judged.withColumn("outcome", F.when(F.size("reasons") == 0, "kept").otherwise("rejected"))
+    append_parquet(rows, out + "/readings", input_id, "outcome", "local_date")
+    written = spark.read.schema(StructType([*rows.schema, StructField("batch_id", IntegerType())])).parquet(out + "/readings")
+    return written.where("outcome = 'kept'").select([c for c in judged.columns if c != "reasons"])
+
+
+CURATED_READING_TABLE_SQL = """
+SELECT r.reading_id, s.station_id, trim(regexp_replace(nfc_normalize(s.name), '\\s+', ' ', 'g')) AS name, upper(trim(s.country)) AS country,
+       to_timestamp(r.datetime) AS observed_at, CAST(to_timestamp(r.datetime + s.utc_offset_s) AT TIME ZONE 'UTC' AS DATE) AS local_date,
+       r.lon, r.lat, r.temp - 273 AS temp_c, r.pressure, r.humidity
+FROM (SELECT min(reading_id) AS reading_id, lon, lat, temp, pressure, humidity, temp_min, temp_max, id, datetime
+      FROM station_readings GROUP BY ALL) r JOIN stations s ON r.id = s.station_id
+WHERE r.id <> 0 AND r.datetime <> 0 AND r.temp BETWEEN 180 AND 340 AND r.pressure BETWEEN 850 AND 1100 AND r.humidity BETWEEN 0 AND 100
+  AND r.lon BETWEEN -180 AND 180 AND r.lat BETWEEN -90 AND 90 AND r.temp_min <= r.temp_max
+"""

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from meteostream.functions.time import ts_utc_date
 from meteostream.operators import store as ST
 from meteostream.operators import windows as W
-from meteostream.plans import codec, store
+from meteostream.plans import codec, readings, store
 from meteostream.schema import MEASURE_KEY
 from meteostream.session import run_dir
 from meteostream.sinks.keyed_table import KeyedTable, measure_table
 from meteostream.sources.tables import read_table, stream_table
+from meteostream.streaming import jobs as J
+from meteostream.streaming.runner import run_to_end
 from tests.helpers import assert_same_rows, duck
 
 
@@ -122,13 +124,14 @@ def data_files(path):
 
 
 def test_rerun_with_the_same_folder_adds_no_rows_and_leaves_other_files_alone(spark, data_dir):
-    for job in (store.measure_upsert, store.measure_store_backfill, store.measure_store_downsample, codec.reading_table_landing):
+    for job in (store.measure_upsert, store.measure_store_backfill, store.measure_store_downsample, codec.reading_table_landing,
+                readings.curated_reading_table):
         out = run_dir(spark, "rerun")
         first = job(spark, data_dir, out=out).drop("updated_at").checkpoint()
         files = data_files(out)
         again = job(spark, data_dir, out=out).drop("updated_at")
         assert again.exceptAll(first).count() == 0 and again.count() == first.count(), job.__name__
-        if job is not codec.reading_table_landing:
+        if job.__module__ == store.__name__:
             assert files.items() <= data_files(out).items(), job.__name__
 
 
@@ -196,3 +199,25 @@ def test_writes_and_merges_at_once(spark):
         done = [pool.submit(write, i) for i in range(12)] + [pool.submit(table.merge, spark) for _ in range(4)]
     assert all(f.exception() is None for f in done)
     assert sorted(r.k for r in table.read().collect()) == list(range(-1, 12))
+
+
+def test_every_reading_is_curated_or_rejected_with_its_reasons(spark, data_dir):
+    out = run_dir(spark, "curated")
+    kept = readings.curated_reading_table(spark, data_dir, out)
+    rejected = spark.read.parquet(out + "/readings").where("outcome = 'rejected'")
+    distinct = read_table(spark, data_dir, "station_readings").drop("reading_id", "arrival_ts").distinct().count()
+    assert kept.count() + rejected.count() == distinct and rejected.where("size(reasons) = 0").count() == 0
+    assert {"temp_range", "unknown_station"} <= {r.col for r in rejected.selectExpr("explode(reasons)").distinct().collect()}
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_rebalanced_rows_reach_the_sink_in_even_partitions(spark, data_dir, partitions):
+    sizes = []
+
+    class Counting(KeyedTable):
+        def upsert(self, batch, batch_id=None):
+            sizes.append([r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect()])
+
+    out = run_dir(spark, "even")
+    run_to_end(J.measures_update(stream_table(spark, data_dir, "station_readings"), Counting(out + "/table", ["k"]), output_partitions=partitions), out + "/ck")
+    assert len(sizes[0]) == partitions and max(sizes[0]) - min(sizes[0]) <= 8
