@@ -10,7 +10,6 @@ Components are whole numbers, so that sums and means do not depend on the order
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
