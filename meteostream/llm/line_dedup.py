@@ -1,17 +1,21 @@
 """Remove runs of lines that an earlier place in the corpus already has.
 
-Lines are hashed, and of every ``run_lines`` consecutive lines the smallest hash is kept as a
-fingerprint (winnowing).  Two equal runs of that length choose the same line of theirs, so every
-repeated run is found by joining fingerprints.  Around each shared fingerprint the match is
-extended both ways to the runs that contain it, and runs whose whole content occurs earlier lose
-their lines.  A line as long as a paragraph is a run by itself.  All of it is DataFrame work; fingerprints and runs are aggregated before they are
-joined, so a line that a third of all documents share stays cheap.
+Lines are hashed, and of every ``run_lines`` consecutive lines the smallest hash is selected as a
+fingerprint (winnowing).  Equal runs select the same line of theirs, so places that repeat each
+other always share a fingerprint, and only the places of shared fingerprints are compared.  From
+there a match is extended backward and forward to each run that selected the fingerprint; longer
+matches go on at the next fingerprint, which is less than ``run_lines`` away.  A run whose lines
+all occur earlier loses them.  A line as long as a paragraph is a fingerprint and a run by itself.
+
+All of it is DataFrame work.  Places are never paired with each other but with the first place of
+their run, and those of very common lines are compared where they lie.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from meteostream.llm.common_keys import join_by_key
 from meteostream.llm.documents import documents, whole_text
 from meteostream.llm.storage import stored
 
@@ -30,69 +34,86 @@ def _spaces(content: Column) -> Column:
     return F.char_length(content) - F.char_length(F.replace(content, F.lit(" "), F.lit("")))
 
 
-def _fingerprints(docs: DataFrame, run_lines: int) -> DataFrame:
-    """One row for each fingerprint of a document, with the runs that chose it."""
-    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line"), F.trim(F.translate(line, "\t\r", "  ")).alias("content")))
-    filled = F.transform(F.filter(lines, lambda x: x["content"] != ""),
-                         lambda x: F.struct(x["line"].alias("line"), F.xxhash64(x["content"]).alias("hash"), _spaces(x["content"]).alias("spaces")))
-    with_lines = _keyed(docs).select("doc", "version", filled.alias("filled"))
-
-    def run(start: Column) -> Column:
-        part = F.slice("filled", start + 1, run_lines)
-        hashes = part["hash"]
-        return F.struct(F.array_min(hashes).alias("fingerprint"), F.xxhash64(hashes).alias("run"),
-                        start.alias("start"), part["line"].alias("lines"))
+def _content(line: Column) -> Column:
+    return F.trim(F.translate(line, "\t\r", "  "))
 
-    def paragraph(x: Column) -> Column:
-        return F.struct(x["hash"].alias("fingerprint"), F.xxhash64(F.array(x["hash"])).alias("run"),
-                        x["line"].alias("start"), F.array(x["line"]).alias("lines"))
 
-    starts = F.slice(F.sequence(F.lit(0), F.size("filled")), 1, F.greatest(F.size("filled") - run_lines + 1, F.lit(0)))
-    paragraphs = F.filter("filled", lambda x: x["spaces"] >= PARAGRAPH_WORDS - 1)
-    return with_lines.select("doc", "version", F.inline(F.concat(F.transform(starts, run), F.transform(paragraphs, paragraph))))
+def _fingerprints(docs: DataFrame, run_lines: int) -> DataFrame:
+    """One row for each selected line of a document: its hash, its place ``at`` among the lines
+    that are not blank, whether it is a paragraph, and up to ``run_lines - 1`` hashes on each side."""
+    contents = F.transform(F.split("text", "\n"), _content)
+    lines = F.transform(F.filter(contents, lambda x: x != ""), lambda x, i: F.struct(
+        F.xxhash64(x).alias("hash"), i.alias("at"), (_spaces(x) >= PARAGRAPH_WORDS - 1).alias("paragraph")))
+    with_lines = _keyed(docs).select("doc", "version", lines.alias("lines"))
+    starts = F.slice(F.sequence(F.lit(1), F.size("lines") + 1), 1, F.greatest(F.size("lines") - run_lines + 1, F.lit(0)))
+    minima = F.transform(starts, lambda start: F.array_min(F.slice("lines", start, run_lines)))
+    selected = F.array_union(minima, F.filter("lines", lambda x: x["paragraph"]))
+
+    def with_neighbours(x: Column) -> Column:
+        before = F.least(x["at"], F.lit(run_lines - 1))
+        return F.struct(x["hash"].alias("fingerprint"), x["at"].alias("at"), x["paragraph"].alias("paragraph"), before.alias("before"),
+                        F.slice("lines", x["at"] - before + 1, before + run_lines)["hash"].alias("around"))
+
+    return with_lines.select("doc", "version", F.inline(F.transform(selected, with_neighbours)))
+
+
+def _extended(places: DataFrame, run_lines: int) -> DataFrame:
+    """The runs that selected each place's fingerprint: a hash of their lines, ``start`` and ``length``."""
+    def run(i: Column) -> Column:
+        hashes = F.slice("around", i + 1, run_lines)
+        return F.struct(F.xxhash64(hashes).alias("run"), (F.col("at") - F.col("before") + i).alias("start"),
+                        F.lit(run_lines).alias("length"), (F.array_min(hashes) == F.col("fingerprint")).alias("selected"))
+
+    itself = F.struct(F.xxhash64(F.array("fingerprint")).alias("run"), F.col("at").alias("start"), F.lit(1).alias("length"),
+                      F.col("paragraph").alias("selected"))
+    shifts = F.slice(F.sequence(F.lit(0), F.size("around")), 1, F.greatest(F.size("around") - run_lines + 1, F.lit(0)))
+    runs = F.filter(F.concat(F.transform(shifts, run), F.array(itself)), lambda x: x["selected"])
+    return places.select("fingerprint", "doc", "version", F.inline(runs)).drop("selected")
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = 2) -> DataFrame:
-    """``doc``, ``version`` and the numbers of the lines that a repeated run covers."""
-    runs = stored(_fingerprints(docs, run_lines), "line-runs")
-    shared = runs.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
-    candidates = runs.join(shared, "fingerprint")
-    first = (candidates.groupBy("fingerprint", "run")
-             .agg(F.min(F.struct("doc", "version", "start")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("fingerprint", "run", "first"))
-    later = (candidates.join(first, ["fingerprint", "run"])
-             .where(F.struct("doc", "version", "start") > F.col("first")))
-    return (later.select("doc", "version", F.explode("lines").alias("line"))
-            .groupBy("doc", "version").agg(F.collect_set("line").alias("repeated")))
-
-
-def remove_repeated_lines(docs: DataFrame, run_lines: int = 2) -> DataFrame:
-    """``docs`` with the later copies of repeated runs cut out of ``text``, plus a struct
-    ``line_dedup`` of ``n_lines`` and ``n_removed``.
+    """``doc``, ``version`` and the places, among lines that are not blank, that repeated runs cover."""
+    places = stored(_fingerprints(docs, run_lines), "line-fingerprints")
+    shared = stored(places.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1"), "shared-lines")
+    runs = stored(_extended(join_by_key(places, shared, ["fingerprint"]), run_lines), "line-runs")
+    key, place = ["fingerprint", "run", "length"], F.struct("doc", "version", "start")
+    first = stored(runs.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "first-runs")
+    later = join_by_key(runs, first, key).where(place > F.col("first"))
+    covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
+    return later.select("doc", "version", covered.alias("at")).groupBy("doc", "version").agg(F.collect_set("at").alias("repeated"))
+
+
+def remove_repeated_lines(docs: DataFrame, run_lines: int = 2, counts: str | None = None) -> DataFrame:
+    """``docs`` with the later copies of repeated runs cut out of ``text``.
 
     A run is ``run_lines`` or more consecutive lines, blank ones skipped and outer white space
-    ignored, or one line of 50 words or more; shorter repeats, such as a single heading, stay.  Of equal runs the one in the
-    smallest ``doc_id`` stays (in one document, the topmost).  No row is dropped: a document
-    that repeats earlier ones throughout keeps a text without lines.  Rows that agree in id and
-    text are one document and change alike; null ids come last; a null text stays null.
+    ignored, or one line of 50 words or more; shorter repeats, such as a single heading, stay.  Of
+    equal runs the one in the smallest ``doc_id`` stays (in one document, the topmost).  No row is
+    dropped: a document that repeats earlier ones throughout keeps a text without lines.  Rows that
+    agree in id and text are one document and change alike; null ids come last; a null text stays
+    null.  ``counts`` names a struct of ``n_lines`` and ``n_removed`` to add; it replaces a column
+    of that name.
     """
-    names = docs.columns
-    repeated = repeated_lines(docs, run_lines)
-    rows = docs.select(F.struct(*(docs[c] for c in names)).alias("row"), docs["text"].alias("text"),
+    names = [c for c in docs.columns if not counts or c.lower() != counts.lower()]
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"),
                        F.coalesce(docs["doc_id"].cast("long"), F.lit(LAST)).alias("doc"),
                        F.xxhash64(whole_text(docs)).alias("version"))
-    joined = rows.join(repeated, ["doc", "version"], "left")
-    parts = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("repeated"))
-    joined = joined.withColumn("parts", F.when(F.col("repeated").isNotNull(), parts))
-    text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(
+    joined = rows.join(repeated_lines(docs, run_lines), ["doc", "version"], "left")
+    joined = joined.withColumn("parts", F.when(F.col("repeated").isNotNull(), F.split(F.col("row")["text"], "\n")))
+    joined = joined.withColumn("every", F.sequence(F.lit(0), F.size("parts") - 1))
+    joined = joined.withColumn("filled", F.filter("every", lambda i: _content(F.get("parts", i)) != ""))
+    kept = F.array_except("every", F.transform("repeated", lambda at: F.get("filled", at)))
+    text = F.when(F.col("repeated").isNull(), F.col("row")["text"]).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get("parts", i)), "\n"))
-    n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
-    counts = F.struct(n_lines.alias("n_lines"), F.coalesce(F.size("repeated"), F.lit(0)).cast("long").alias("n_removed"))
-    return joined.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in names), counts.alias("line_dedup"))
+    columns = [(text if c == "text" else F.col("row")[c]).alias(c) for c in names]
+    if counts:
+        n_lines = F.coalesce(F.size(F.split(F.col("row")["text"], "\n")), F.lit(0)).cast("long")
+        n_removed = F.coalesce(F.size("repeated"), F.lit(0)).cast("long")
+        columns.append(F.struct(n_lines.alias("n_lines"), n_removed.alias("n_removed")).alias(counts))
+    return joined.select(*columns)
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without repeated runs of lines, with line counts."""
     docs = documents(spark, folder).select("doc_id", "text")
-    return remove_repeated_lines(docs).select("doc_id", "line_dedup.*", "text")
+    return remove_repeated_lines(docs, counts="counts").select("doc_id", "counts.*", "text")

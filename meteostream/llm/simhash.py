@@ -21,6 +21,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from meteostream.llm.common_keys import join_by_key
 from meteostream.llm.components import connected_components
 from meteostream.llm.documents import documents, whole_text
 from meteostream.llm.storage import stored
@@ -146,14 +147,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Texts without words share the fingerprint zero and are linked like any other.
     """
     marked = stored(docs.select(*_row_name(docs), fingerprint(whole_text(docs)).alias("fingerprint")), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min(F.struct("doc", "version")).alias("first"))
+    distinct = marked.groupBy("fingerprint").agg(F.min(F.struct("doc", "version")).alias("first"), F.count("*").alias("n"))
     roots = connected_components(fingerprint_links(distinct), "a", "b")
     linked = stored(distinct.join(roots, distinct["fingerprint"] == roots["node"]).select("fingerprint", "first", "root"), "linked")
     smallest = linked.groupBy("root").agg(F.min("first").alias("component"))
     joined = linked.join(smallest, "root").select("fingerprint", "component")
-    classes = (distinct.join(joined, "fingerprint", "left")
-               .select("fingerprint", F.coalesce("component", "first").alias("component")))
-    return marked.join(classes, "fingerprint").select("doc", "version", "fingerprint", F.col("component.doc").alias("component"),
+    classes = stored(distinct.join(joined, "fingerprint", "left")
+                     .select("fingerprint", "n", F.coalesce("component", "first").alias("component")), "fingerprint-classes")
+    return join_by_key(marked, classes, ["fingerprint"]).select("doc", "version", "fingerprint", F.col("component.doc").alias("component"),
                                                       F.col("component.version").alias("component_version"))
 
 
