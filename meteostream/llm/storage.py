@@ -22,9 +22,12 @@ def stored_in_groups(df: DataFrame, groups: int, key: str, label: str) -> DataFr
     """Like :func:`stored`, with equal values of ``key`` in one bucket.
 
     Grouping or joining the result by ``key`` then reads the rows where they are, without a shuffle.
+    Only the catalog knows buckets, so it lists the table until the result is resolved.
     """
     spark, buckets = df.sparkSession, min(groups, MOST_BUCKETS)
     path = run_dir(spark, label) + "/table"
     name = f"{label}_{uuid.uuid4().hex}".replace("-", "_")
     df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(name)
-    return spark.table(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files, at a path of their own, stay
+    return table

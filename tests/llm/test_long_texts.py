@@ -5,9 +5,10 @@ import re
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from meteostream.llm import bpe, language_model, recurrent_model, token_ids
+from meteostream.llm import bpe, language_model, recurrent_model, repeated_text, token_ids
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +54,17 @@ def test_language_model_beats_the_baseline_on_held_out_texts(spark):
     docs = spark.createDataFrame([(i, text()) for i in range(3000)], "doc_id long, text string").coalesce(1)
     held = [r for r in language_model.score_documents(docs).collect() if r.held_out]
     assert len(held) > 300 and sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
+
+
+def test_marks_are_dealt_to_the_blocks_that_have_some():
+    marks = pd.Series(np.random.default_rng(1).integers(0, 2**63, 500).astype(np.uint64)).sample(2000, replace=True, random_state=1)
+    for blocks in (1, 7, 100_000):
+        dealt = repeated_text._in_blocks(marks, blocks)
+        assert len(dealt) <= min(blocks, 500) and all((np.diff(x) > 0).all() and (x % blocks == b).all() for b, x in dealt.items())
+        assert sorted(np.concatenate(list(dealt.values()))) == sorted(marks.unique())
+
+
+def test_repeated_text_leaves_no_catalog_table(spark, docs):
+    before = len(spark.catalog.listTables())
+    assert repeated_text.remove_repeated_text(docs).count() == docs.count()
+    assert len(spark.catalog.listTables()) == before
