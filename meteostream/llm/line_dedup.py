@@ -39,48 +39,49 @@ def _content(line: Column) -> Column:
 
 
 def _fingerprints(docs: DataFrame, run_lines: int) -> DataFrame:
-    """One row for each selected line of a document: its hash, its place ``at`` among the lines
-    that are not blank, whether it is a paragraph, and up to ``run_lines - 1`` hashes on each side."""
-    contents = F.transform(F.split("text", "\n"), _content)
-    lines = F.transform(F.filter(contents, lambda x: x != ""), lambda x, i: F.struct(
-        F.xxhash64(x).alias("hash"), i.alias("at"), (_spaces(x) >= PARAGRAPH_WORDS - 1).alias("paragraph")))
+    """One row for each selected line of a document: its hash, whether it is a paragraph, and the
+    ``hashes`` and ``numbers`` of it and up to ``run_lines - 1`` lines on each side, blank ones skipped."""
+    contents = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("number"), _content(line).alias("content")))
+    lines = F.transform(F.filter(contents, lambda x: x["content"] != ""), lambda x, i: F.struct(
+        F.xxhash64(x["content"]).alias("hash"), i.alias("at"), x["number"].alias("number"),
+        (_spaces(x["content"]) >= PARAGRAPH_WORDS - 1).alias("paragraph")))
     with_lines = _keyed(docs).select("doc", "version", lines.alias("lines"))
     starts = F.slice(F.sequence(F.lit(1), F.size("lines") + 1), 1, F.greatest(F.size("lines") - run_lines + 1, F.lit(0)))
-    minima = F.transform(starts, lambda start: F.array_min(F.slice("lines", start, run_lines)))
-    selected = F.array_union(minima, F.filter("lines", lambda x: x["paragraph"]))
+    minima = F.transform(starts, lambda start: F.array_min(F.slice("lines", start, run_lines))["at"])
+    selected = F.array_union(minima, F.filter("lines", lambda x: x["paragraph"])["at"])
 
-    def with_neighbours(x: Column) -> Column:
-        before = F.least(x["at"], F.lit(run_lines - 1))
-        return F.struct(x["hash"].alias("fingerprint"), x["at"].alias("at"), x["paragraph"].alias("paragraph"), before.alias("before"),
-                        F.slice("lines", x["at"] - before + 1, before + run_lines)["hash"].alias("around"))
+    def with_neighbours(at: Column) -> Column:
+        before = F.least(at, F.lit(run_lines - 1))
+        line, around = F.get("lines", at), F.slice("lines", at - before + 1, before + run_lines)
+        return F.struct(line["hash"].alias("fingerprint"), line["number"].alias("number"), line["paragraph"].alias("paragraph"),
+                        around["hash"].alias("hashes"), around["number"].alias("numbers"))
 
     return with_lines.select("doc", "version", F.inline(F.transform(selected, with_neighbours)))
 
 
 def _extended(places: DataFrame, run_lines: int) -> DataFrame:
-    """The runs that selected each place's fingerprint: a hash of their lines, ``start`` and ``length``."""
-    def run(i: Column) -> Column:
-        hashes = F.slice("around", i + 1, run_lines)
-        return F.struct(F.xxhash64(hashes).alias("run"), (F.col("at") - F.col("before") + i).alias("start"),
-                        F.lit(run_lines).alias("length"), (F.array_min(hashes) == F.col("fingerprint")).alias("selected"))
-
-    itself = F.struct(F.xxhash64(F.array("fingerprint")).alias("run"), F.col("at").alias("start"), F.lit(1).alias("length"),
-                      F.col("paragraph").alias("selected"))
-    shifts = F.slice(F.sequence(F.lit(0), F.size("around")), 1, F.greatest(F.size("around") - run_lines + 1, F.lit(0)))
-    runs = F.filter(F.concat(F.transform(shifts, run), F.array(itself)), lambda x: x["selected"])
+    """The runs that selected each place's fingerprint: a hash of their lines, and their line ``numbers``."""
+    def run(start: Column) -> Column:
+        hashes = F.slice("hashes", start, run_lines)
+        return F.struct(F.xxhash64(hashes).alias("run"), F.slice("numbers", start, run_lines).alias("numbers"),
+                        (F.array_min(hashes) == F.col("fingerprint")).alias("selected"))
+
+    itself = F.struct(F.xxhash64(F.array("fingerprint")).alias("run"), F.array("number").alias("numbers"), F.col("paragraph").alias("selected"))
+    starts = F.slice(F.sequence(F.lit(1), F.size("hashes") + 1), 1, F.greatest(F.size("hashes") - run_lines + 1, F.lit(0)))
+    runs = F.filter(F.concat(F.transform(starts, run), F.array(itself)), lambda x: x["selected"])
     return places.select("fingerprint", "doc", "version", F.inline(runs)).drop("selected")
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = 2) -> DataFrame:
-    """``doc``, ``version`` and the places, among lines that are not blank, that repeated runs cover."""
+    """``doc``, ``version`` and the numbers of the lines that a repeated run covers."""
     places = stored(_fingerprints(docs, run_lines), "line-fingerprints")
     shared = stored(places.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1"), "shared-lines")
     runs = stored(_extended(join_by_key(places, shared, ["fingerprint"]), run_lines), "line-runs")
-    key, place = ["fingerprint", "run", "length"], F.struct("doc", "version", "start")
+    key, place = ["fingerprint", "run"], F.struct("doc", "version", F.get("numbers", F.lit(0)).alias("start"))
     first = stored(runs.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "first-runs")
     later = join_by_key(runs, first, key).where(place > F.col("first"))
-    covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
-    return later.select("doc", "version", covered.alias("at")).groupBy("doc", "version").agg(F.collect_set("at").alias("repeated"))
+    return (later.select("doc", "version", F.explode("numbers").alias("line"))
+            .groupBy("doc", "version").agg(F.collect_set("line").alias("repeated")))
 
 
 def remove_repeated_lines(docs: DataFrame, run_lines: int = 2, counts: str | None = None) -> DataFrame:
@@ -100,9 +101,7 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 2, counts: str | Non
                        F.xxhash64(whole_text(docs)).alias("version"))
     joined = rows.join(repeated_lines(docs, run_lines), ["doc", "version"], "left")
     joined = joined.withColumn("parts", F.when(F.col("repeated").isNotNull(), F.split(F.col("row")["text"], "\n")))
-    joined = joined.withColumn("every", F.sequence(F.lit(0), F.size("parts") - 1))
-    joined = joined.withColumn("filled", F.filter("every", lambda i: _content(F.get("parts", i)) != ""))
-    kept = F.array_except("every", F.transform("repeated", lambda at: F.get("filled", at)))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("repeated"))
     text = F.when(F.col("repeated").isNull(), F.col("row")["text"]).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get("parts", i)), "\n"))
     columns = [(text if c == "text" else F.col("row")[c]).alias(c) for c in names]
