@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meteostream.operators import store as ST
 from meteostream.operators import windows as W
+from meteostream.operators.revisions import daily_revisions
 from meteostream.schema import MEASURE_KEY, MEASURE_STORE
 from meteostream.session import run_dir
 from meteostream.sinks.keyed_table import KeyedTable
@@ -106,3 +107,30 @@ def merged_measure_store(spark: SparkSession, folder: str, readings_stream: Data
     store = measure_store(spark, folder, out)
     run_and_merge(J.store_update(readings_stream, store), out + "/checkpoint", store)
     return store.read()
+
+
+def daily_report_revisions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every published version of the daily station figures, kept in a history table below ``out``.
+
+    A run adds the versions that the table lacks and never changes those that it has.
+    """
+    key = ["id", "obs_date", "published_on"]
+    history = KeyedTable((out or run_dir(spark, "daily-report")) + "/revisions", key)
+    revisions = daily_revisions(read_table(spark, folder, "station_readings"))
+    if history.exists(spark):
+        revisions = revisions.join(history.read().select(*key), key, "left_anti")
+    history.upsert(revisions)
+    return history.read()
+
+
+DAILY_REPORT_REVISIONS_SQL = """
+WITH first AS (SELECT id, temp, datetime // 86400 AS observed, min(epoch_us(arrival_ts)) // 86400000000 AS arrived
+               FROM station_readings WHERE temp <> 0 AND datetime <> 0
+               GROUP BY lon, lat, temp, pressure, humidity, temp_min, temp_max, id, datetime),
+     published AS (SELECT DISTINCT id, observed, greatest(observed, arrived) + 1 AS day FROM first)
+SELECT p.id, DATE '1970-01-01' + CAST(p.observed AS INTEGER) AS obs_date, DATE '1970-01-01' + CAST(p.day AS INTEGER) AS published_on,
+       CAST(row_number() OVER (PARTITION BY p.id, p.observed ORDER BY p.day) AS INTEGER) AS revision, count(*) AS readings,
+       min(temp) - 273 AS min_temp_c, max(temp) - 273 AS max_temp_c, avg(temp) - 273 AS mean_temp_c
+FROM published p JOIN first f ON f.id = p.id AND f.observed = p.observed AND f.arrived < p.day
+GROUP BY p.id, p.observed, p.day
+"""
