@@ -113,3 +113,20 @@ def test_deployed_decoder_rotates_all_fields_but_the_time(spark, data_dir):
     plain = codec.avro_decode(spark, data_dir).select(
         "kafka_partition", "kafka_offset", *(F.col(held).alias(f) for f, held in zip(READING_FIELDS, avro.DEPLOYED_ORDER)))
     same(deployed, plain)
+
+
+def test_state_of_a_rate_limited_stream_lies_on_disk(spark, data_dir, tmp_path):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    streams.rate_limited_aggregation(spark, data_dir, out=str(tmp_path))
+    assert list((tmp_path / "checkpoint" / "state" / "0").glob("*/*.changelog"))
+    assert spark.conf.get(name) == before
+
+
+def test_a_newer_null_replaces_a_value_in_a_keyed_table(spark, tmp_path):
+    from meteostream.sinks.keyed_table import KeyedTable
+
+    table = KeyedTable(str(tmp_path / "t"), ["id"])
+    for rows in ([(1, 5, "a"), (2, 6, "b")], [(1, None, "c")]):
+        table.upsert(spark.createDataFrame(rows, "id int, temp int, name string"))
+    assert sorted(map(tuple, table.read().collect())) == [(1, None, "c"), (2, 6, "b")]
